@@ -161,6 +161,18 @@ class Lakehouse:
                 .insertInto(qualified, overwrite=True)
             )
             return
+        if mode == "append" and kind == "MANAGED":
+            # Match columns by name, then insert into the table's own layout,
+            # partition columns included.
+            columns = self.spark.table(qualified).columns
+            missing = sorted(set(columns) - set(df.columns))
+            extra = sorted(set(df.columns) - set(columns))
+            if missing or extra:
+                raise LakehouseError(
+                    f"append to {qualified} needs columns {columns}; missing {missing}, extra {extra}"
+                )
+            df.select(*columns).write.insertInto(qualified, overwrite=False)
+            return
         writer = df.write.format("parquet").mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -102,9 +102,9 @@ def unescape_path_value(value: Column) -> Column:
     return F.when(value == "__HIVE_DEFAULT_PARTITION__", F.lit(None).cast("string")).otherwise(decoded)
 
 
-def partition_value(rel_path: Column | str, key: str) -> Column:
-    """The raw (escaped) value of a ``key=value`` directory segment, null when absent."""
-    d = path_dir(rel_path)
+def partition_value(directory: Column | str, key: str) -> Column:
+    """The raw (escaped) value of a ``key=value`` segment of a directory path, null when absent."""
+    d = F.col(directory) if isinstance(directory, str) else directory
     raw = F.regexp_extract(d, rf"(?:^|/){key}=([^/]*)(?:/|$)", 1)
     has = d.rlike(rf"(?:^|/){key}=")
     return F.when(has, raw)
@@ -112,7 +112,7 @@ def partition_value(rel_path: Column | str, key: str) -> Column:
 
 def name_ok(part: Column) -> Column:
     """The name rule for a schema or table name part, without trimming."""
-    return part.isNotNull() & part.rlike(r"^[A-Za-z_][A-Za-z0-9_]*$")
+    return part.isNotNull() & part.rlike(r"^[A-Za-z_][A-Za-z0-9_]*\z")
 
 
 def qualified_name(schema_name: Column | str = "schema_name",

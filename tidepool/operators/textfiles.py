@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def option(name: str, options_json: Column | str = "options_json") -> Column:

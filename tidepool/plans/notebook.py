@@ -43,6 +43,43 @@ CSV_ROUNDTRIP_OPTIONS = {
 }
 JSON_ROUNDTRIP_OPTIONS = {"timestampNTZFormat": TEXT_TIMESTAMP_FORMAT}
 
+# Reference SQL (DuckDB dialect) stating what each job returns, over the
+# input tables registered as views under their own names.
+ORDER_STATUS_SUMMARY_SQL = """
+SELECT o_orderstatus, count(*) AS n_orders,
+       CAST(sum(CAST(round(o_totalprice * 100) AS BIGINT)) AS BIGINT) AS total_cents
+FROM orders GROUP BY o_orderstatus
+"""
+
+SEGMENT_ORDER_COUNTS_SQL = """
+SELECT c_mktsegment, count(*) AS n_orders
+FROM orders JOIN customer ON c_custkey = o_custkey
+GROUP BY c_mktsegment
+"""
+
+READ_TABLE_DEFAULT_SCHEMA_SQL = "SELECT o_orderkey, o_orderstatus FROM orders"
+
+WRITE_TABLE_PARTITIONED_ROUNDTRIP_SQL = "SELECT o_orderkey, o_totalprice, o_orderstatus FROM orders"
+
+WRITE_TABLE_MODES_SQL = """
+SELECT o_orderkey, o_custkey, o_totalprice FROM orders WHERE o_orderkey % 3 IN (0, 1)
+"""
+
+TRANSFORM_TABLE_STEPS_SQL = """
+SELECT o_orderkey, o_custkey, CAST(round(o_totalprice * 100) AS BIGINT) AS cents
+FROM orders WHERE o_orderstatus = 'F'
+"""
+
+TEXT_FORMAT_ROUNDTRIP_SQL = "SELECT doc_id, text, lang, source, n_chars FROM documents"
+
+EVENTS_TEXT_ROUNDTRIP_SQL = "SELECT event_id, ts, user_id, event_type, value, props FROM events"
+
+EXPORT_PARTITIONED_FOLDER_SQL = """
+SELECT file_id, entity_key, op, event_ts, seq, CASE WHEN region = '' THEN NULL ELSE region END AS region,
+       amount, qty, tags, attrs, note
+FROM change_records
+"""
+
 
 def attach_orders(lh: Lakehouse, tables_dir: str) -> DataFrame:
     """Attach the orders files in place as ``dbo.orders``, replacing an older shortcut."""

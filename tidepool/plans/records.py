@@ -24,6 +24,117 @@ from tidepool.sources.tables import read_input
 # The moment the point-in-time job reconstructs the state at.
 STATE_AS_OF = dt.datetime(2026, 2, 15, 0, 0, 0)
 
+# Reference SQL (DuckDB dialect) stating what each job returns, over the
+# input tables registered as views under their own names.
+_VALID = (
+    "entity_key IS NOT NULL AND trim(entity_key) <> '' AND upper(trim(op)) IN ('I', 'U', 'D') "
+    "AND event_ts IS NOT NULL AND seq IS NOT NULL"
+)
+_LATEST_ORDER = (
+    "event_ts DESC, seq DESC, op DESC, region DESC NULLS LAST, amount DESC NULLS LAST, "
+    "qty DESC NULLS LAST, note DESC NULLS LAST"
+)
+
+DEDUPE_CHANGE_RECORDS_SQL = """
+SELECT DISTINCT entity_key, op, event_ts, seq, region, amount, qty, tags, attrs, note
+FROM change_records
+"""
+
+QUARANTINE_INVALID_RECORDS_SQL = """
+SELECT file_id, entity_key, op, event_ts, seq, reason FROM (
+  SELECT *, CASE
+    WHEN entity_key IS NULL OR trim(entity_key) = '' THEN 'missing_key'
+    WHEN op IS NULL OR upper(trim(op)) NOT IN ('I', 'U', 'D') THEN 'bad_op'
+    WHEN event_ts IS NULL THEN 'missing_event_ts'
+    WHEN seq IS NULL THEN 'missing_seq' END AS reason
+  FROM change_records)
+WHERE reason IS NOT NULL
+"""
+
+CURRENT_STATE_SQL = f"""
+WITH v AS (
+  SELECT entity_key, upper(trim(op)) AS op, event_ts, seq, region, amount, qty, note
+  FROM change_records WHERE {_VALID}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_key ORDER BY {_LATEST_ORDER}) AS rn FROM v)
+SELECT entity_key, op, event_ts, seq, region, amount, qty, note FROM r
+WHERE rn = 1 AND op <> 'D'
+"""
+
+STATE_AS_OF_SQL = f"""
+WITH v AS (
+  SELECT entity_key, upper(trim(op)) AS op, event_ts, seq, region, amount, qty, note
+  FROM change_records WHERE {_VALID} AND event_ts <= TIMESTAMP '2026-02-15 00:00:00'),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_key ORDER BY {_LATEST_ORDER}) AS rn FROM v)
+SELECT entity_key, op, event_ts, seq, region, amount, qty, note FROM r
+WHERE rn = 1 AND op <> 'D'
+"""
+
+_VALID_DISTINCT = f"""
+  SELECT entity_key, upper(trim(op)) AS op, event_ts, seq, region, amount, qty, tags, attrs, note
+  FROM (SELECT DISTINCT entity_key, op, event_ts, seq, region, amount, qty, tags, attrs, note
+        FROM change_records WHERE {_VALID})
+"""
+
+ENTITY_HISTORY_SQL = f"""
+WITH v AS ({_VALID_DISTINCT}),
+o AS (
+  SELECT *, lead(event_ts) OVER (
+    PARTITION BY entity_key ORDER BY event_ts, seq, op, region NULLS FIRST, amount NULLS FIRST,
+      qty NULLS FIRST, note NULLS FIRST) AS valid_to
+  FROM v)
+SELECT entity_key, event_ts AS valid_from, valid_to, seq, op, region, amount, qty,
+       valid_to IS NULL AS is_current
+FROM o WHERE op IN ('I', 'U')
+"""
+
+DAILY_REGION_TOTALS_SQL = f"""
+WITH v AS ({_VALID_DISTINCT})
+SELECT CAST(event_ts AS DATE) AS event_date,
+       CASE WHEN trim(region) = '' THEN NULL ELSE lower(trim(region)) END AS region,
+       count(*) AS n_changes, count(DISTINCT entity_key) AS n_entities,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS amount_total,
+       count(*) FILTER (WHERE op = 'D') AS n_deletes
+FROM v GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (
+  SELECT file_id, min(shortcut_id) AS shortcut_id, min(listed_ts) AS first_listed_ts
+  FROM landed_files GROUP BY file_id),
+r AS (
+  SELECT c.file_id, f.shortcut_id, f.first_listed_ts, c.event_ts,
+         c.event_ts < f.first_listed_ts - INTERVAL 24 HOUR AS late
+  FROM change_records c LEFT JOIN f USING (file_id))
+SELECT file_id, shortcut_id, first_listed_ts, count(*) AS n_rows,
+       count(*) FILTER (WHERE late) AS n_late,
+       max(epoch_us(first_listed_ts) - epoch_us(event_ts)) FILTER (WHERE late) AS max_lateness_us
+FROM r GROUP BY file_id, shortcut_id, first_listed_ts
+"""
+
+FILE_LOAD_AUDIT_SQL = """
+WITH f AS (
+  SELECT file_id, min(shortcut_id) AS shortcut_id, min(rel_path) AS rel_path,
+         min(size_bytes) AS size_bytes
+  FROM landed_files GROUP BY file_id),
+r AS (
+  SELECT file_id, count(*) AS n_rows, count(DISTINCT entity_key) AS n_keys,
+         min(event_ts) AS min_event_ts, max(event_ts) AS max_event_ts
+  FROM change_records GROUP BY file_id),
+d AS (
+  SELECT file_id, count(*) AS n_distinct_rows
+  FROM (SELECT DISTINCT * FROM change_records) GROUP BY file_id)
+SELECT r.file_id, f.shortcut_id, f.rel_path, f.size_bytes, r.n_rows, d.n_distinct_rows,
+       r.n_keys, r.min_event_ts, r.max_event_ts
+FROM r JOIN d USING (file_id) LEFT JOIN f USING (file_id)
+"""
+
+TYPED_TABLE_ROUNDTRIP_SQL = """
+SELECT file_id, entity_key, op, event_ts, seq, region, amount, qty, tags, attrs, note
+FROM change_records
+"""
+
 
 def open_lakehouse(spark: SparkSession) -> Lakehouse:
     """The lakehouse over the session's shared storage root, default schema ``dbo``."""
