@@ -129,3 +129,25 @@ def to_cents(price: Column | str) -> Column:
     """A money amount in whole cents, rounded half away from zero, as BIGINT."""
     p = F.col(price) if isinstance(price, str) else price
     return F.round(p * 100).cast("bigint")
+
+
+def _path_only(uri: str) -> str:
+    """The path part of a file URI, percent-escapes decoded (``file:///a%20b/`` is ``/a b/``)."""
+    from urllib.parse import unquote, urlsplit
+
+    parts = urlsplit(uri)
+    return unquote(parts.path if parts.scheme else uri)
+
+
+def relative_path(file_path: Column | str, folder: str) -> Column:
+    """The path of a scanned file below ``folder``, as written in the folder (not URI-escaped).
+
+    Spark reports scanned files as URIs (``_metadata.file_path``), with spaces and
+    ``%`` escaped; the result undoes that escaping so it equals the stored name,
+    for example ``region=a%2Fb/part-0.parquet``.
+    """
+    p = F.col(file_path) if isinstance(file_path, str) else file_path
+    no_scheme = F.regexp_replace(p, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    decoded = F.url_decode(F.regexp_replace(no_scheme, r"\+", "%2B"))
+    prefix = _path_only(folder).rstrip("/") + "/"
+    return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30))
