@@ -155,11 +155,13 @@ class Lakehouse:
             if mode != "overwrite":
                 raise LakehouseError("replace_partitions needs mode 'overwrite'")
             columns = self.spark.table(qualified).columns
-            (
-                df.select(*columns)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .insertInto(qualified, overwrite=True)
-            )
+            key = "spark.sql.sources.partitionOverwriteMode"
+            previous = self.spark.conf.get(key)
+            self.spark.conf.set(key, "dynamic")
+            try:
+                df.select(*columns).write.insertInto(qualified, overwrite=True)
+            finally:
+                self.spark.conf.set(key, previous)
             return
         if mode == "append" and kind == "MANAGED":
             # Match columns by name, then insert into the table's own layout,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 from tidepool.catalog import Lakehouse, LakehouseError
@@ -19,12 +19,21 @@ from tidepool.plans.records import open_lakehouse, store
 from tidepool.runtime import new_run_dir, run_tag
 from tidepool.sources.tables import read_input, table_path
 
-DOCUMENT_SCHEMA = StructType.fromDDL(
-    "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-)
-EVENT_SCHEMA = StructType.fromDDL(
-    "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"
-)
+DOCUMENT_SCHEMA = StructType([
+    StructField("doc_id", LongType()),
+    StructField("text", StringType()),
+    StructField("lang", StringType()),
+    StructField("source", StringType()),
+    StructField("n_chars", LongType()),
+])
+EVENT_SCHEMA = StructType([
+    StructField("event_id", LongType()),
+    StructField("ts", TimestampNTZType()),
+    StructField("user_id", LongType()),
+    StructField("event_type", StringType()),
+    StructField("value", DoubleType()),
+    StructField("props", StringType()),
+])
 # Timestamps in text files keep all six fraction digits and carry no zone.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # CSV options that make a written folder read back value for value: quotes
