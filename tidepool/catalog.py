@@ -155,13 +155,16 @@ class Lakehouse:
             if mode != "overwrite":
                 raise LakehouseError("replace_partitions needs mode 'overwrite'")
             columns = self.spark.table(qualified).columns
+            # The insert reads the mode from the session that owns ``df``,
+            # which inside a streaming micro-batch is a clone of this one.
+            session = df.sparkSession
             key = "spark.sql.sources.partitionOverwriteMode"
-            previous = self.spark.conf.get(key)
-            self.spark.conf.set(key, "dynamic")
+            previous = session.conf.get(key)
+            session.conf.set(key, "dynamic")
             try:
                 df.select(*columns).write.insertInto(qualified, overwrite=True)
             finally:
-                self.spark.conf.set(key, previous)
+                session.conf.set(key, previous)
             return
         if mode == "append" and kind == "MANAGED":
             # Match columns by name, then insert into the table's own layout,
