@@ -72,9 +72,13 @@ def merge_by_key(state: StateTable) -> Callable[[DataFrame, int], None]:
 
 
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Process every file available now, then stop; the checkpoint carries progress to the next run."""
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.foreachBatch(sink)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
@@ -82,16 +86,48 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
     return query
 
 
+# Epoch-microsecond conversions between wall-clock event times (TIMESTAMP_NTZ)
+# and instants (TIMESTAMP). Both are exact and ignore the session time zone,
+# so hour windows fall on the wall-clock hours of the records.
+NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def ntz_to_instant(col: str) -> F.Column:
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {NTZ_EPOCH}, `{col}`))")
+
+
+def instant_to_ntz(col: str) -> F.Column:
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({col}), {NTZ_EPOCH})")
+
+
 def hourly_counts(stream: DataFrame, watermark: str = "6 hours") -> DataFrame:
-    """Changes per hour of event time; records older than the watermark are dropped."""
+    """Changes per hour of event time; records older than the watermark are dropped.
+
+    A watermark needs an instant, so the wall-clock ``event_ts`` is read as
+    UTC for the aggregation and the window bounds are turned back into
+    wall-clock times.
+    """
     return (
         stream.where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", watermark)
-        .groupBy(F.window("event_ts", "1 hour"))
+        .withColumn("event_instant", ntz_to_instant("event_ts"))
+        .withWatermark("event_instant", watermark)
+        .groupBy(F.window("event_instant", "1 hour"))
         .agg(F.count(F.lit(1)).alias("n_changes"))
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            instant_to_ntz("window.start").alias("window_start"),
+            instant_to_ntz("window.end").alias("window_end"),
             "n_changes",
         )
     )
+
+
+def latest_window_counts(updates: DataFrame) -> DataFrame:
+    """Final counts from a table of per-batch window updates: each window's latest row.
+
+    Run in update mode, the hourly aggregation emits every window a batch
+    changed, with its running count; the row of the highest ``batch_id`` is
+    the window's count once all files are read.
+    """
+    return updates.groupBy("window_start", "window_end").agg(
+        F.max_by("n_changes", "batch_id").alias("n_changes")
+    )
