@@ -36,20 +36,22 @@ EVENT_SCHEMA = StructType([
 ])
 # Timestamps in text files keep all six fraction digits and carry no zone.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# CSV options that make a written folder read back value for value: quotes
-# are doubled, edge spaces kept, empty text quoted (so it differs from
-# null) and records may span lines.
-CSV_ROUNDTRIP_OPTIONS = {
+# CSV options that make a written folder read back value for value. Writing
+# doubles quotes, keeps edge spaces, writes null as an unquoted empty field
+# and empty text as "" (Spark's default), and lets records span lines.
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": TEXT_TIMESTAMP_FORMAT,
 }
+# Reading keeps the two apart: an unquoted empty field comes back as the
+# NUL placeholder, which maps to null, while "" stays empty text. A value
+# that is exactly one NUL character would read back as null.
+CSV_READ_OPTIONS = dict(CSV_WRITE_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
 JSON_ROUNDTRIP_OPTIONS = {"timestampNTZFormat": TEXT_TIMESTAMP_FORMAT}
 
 # Reference SQL (DuckDB dialect) stating what each job returns, over the
@@ -222,11 +224,11 @@ def _text_roundtrip(spark: SparkSession, df: DataFrame, schema: StructType, labe
     lh = open_lakehouse(spark)
     csv_dir = new_run_dir(spark, f"{label}-csv")
     json_dir = new_run_dir(spark, f"{label}-json")
-    df.write.mode("error").options(**CSV_ROUNDTRIP_OPTIONS).csv(csv_dir)
+    df.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(csv_dir)
     df.write.mode("error").options(**JSON_ROUNDTRIP_OPTIONS).json(json_dir)
     tag = run_tag()
     via_csv = lh.attach_shortcut(
-        f"{label}_csv_{tag}", csv_dir, format="csv", schema=schema, options=CSV_ROUNDTRIP_OPTIONS
+        f"{label}_csv_{tag}", csv_dir, format="csv", schema=schema, options=CSV_READ_OPTIONS
     )
     via_json = lh.attach_shortcut(
         f"{label}_json_{tag}", json_dir, format="json", schema=schema, options=JSON_ROUNDTRIP_OPTIONS

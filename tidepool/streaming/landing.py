@@ -88,12 +88,18 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
 
 # Epoch-microsecond conversions between wall-clock event times (TIMESTAMP_NTZ)
 # and instants (TIMESTAMP). Both are exact and ignore the session time zone,
-# so hour windows fall on the wall-clock hours of the records.
+# so hour windows fall on the wall-clock hours of the records. The day number
+# and the time-of-day fields of a TIMESTAMP_NTZ never involve a zone.
 NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def ntz_to_instant(col: str) -> F.Column:
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {NTZ_EPOCH}, `{col}`))")
+    c = f"`{col}`"
+    micros = (
+        f"unix_date(to_date({c})) * 86400000000 + hour({c}) * 3600000000 "
+        f"+ minute({c}) * 60000000 + CAST(date_part('SECOND', {c}) * 1000000 AS BIGINT)"
+    )
+    return F.expr(f"timestamp_micros({micros})")
 
 
 def instant_to_ntz(col: str) -> F.Column:
