@@ -118,10 +118,11 @@ def test_event_time_conversion_is_exact_in_any_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        # 02:30 on this day does not exist on New York clocks.
-        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00.123456' AS t")
+        # 02:59 on this day does not exist on New York clocks; the late minute
+        # also checks that no part of the sum overflows INT.
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:59:59.123456' AS t")
         back = df.select(ntz_to_instant("t").alias("i")).select(instant_to_ntz("i").alias("t"))
-        assert back.first()[0] == dt.datetime(2026, 3, 8, 2, 30, 0, 123456)
+        assert back.first()[0] == dt.datetime(2026, 3, 8, 2, 59, 59, 123456)
         hours = df.select(F.window(ntz_to_instant("t"), "1 hour").alias("w")).select(
             instant_to_ntz("w.start").alias("s"))
         assert hours.first()[0] == dt.datetime(2026, 3, 8, 2, 0)

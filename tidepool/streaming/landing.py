@@ -96,8 +96,8 @@ NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 def ntz_to_instant(col: str) -> F.Column:
     c = f"`{col}`"
     micros = (
-        f"unix_date(to_date({c})) * 86400000000 + hour({c}) * 3600000000 "
-        f"+ minute({c}) * 60000000 + CAST(date_part('SECOND', {c}) * 1000000 AS BIGINT)"
+        f"unix_date(to_date({c})) * 86400000000L + hour({c}) * 3600000000L "
+        f"+ minute({c}) * 60000000L + CAST(date_part('SECOND', {c}) * 1000000 AS BIGINT)"
     )
     return F.expr(f"timestamp_micros({micros})")
 
