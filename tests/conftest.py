@@ -8,6 +8,11 @@ from tidepool.catalog import Lakehouse
 from tidepool.runtime import new_run_dir, storage_root
 
 
+# Python workers import the library from here.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

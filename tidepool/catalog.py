@@ -20,9 +20,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidepool.functions.records import path_only
+from tidepool.runtime import run_tag
+
 NAME_PART = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 # Formats a shortcut can be attached with.
@@ -154,6 +158,8 @@ class Lakehouse:
         if replace_partitions and kind == "MANAGED":
             if mode != "overwrite":
                 raise LakehouseError("replace_partitions needs mode 'overwrite'")
+            if not self._partition_columns(qualified):
+                raise LakehouseError(f"{qualified} has no partitions to replace")
             columns = self.spark.table(qualified).columns
             # The insert reads the mode from the session that owns ``df``,
             # which inside a streaming micro-batch is a clone of this one.
@@ -183,6 +189,30 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(qualified)
 
+    def create_table(self, like: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty table with the columns of ``like`` unless it exists.
+
+        Jobs that must survive a stop create their table first and only ever
+        insert afterwards, so files that a stopped first write leaves behind
+        never stand in the way of the next one.
+        """
+        if self.table_type(name) is None:
+            self.write_table(self.spark.createDataFrame([], like.schema), name, mode="ignore", partition_by=partition_by)
+
+    def publish(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as a new version of ``name`` and point the name at it.
+
+        Earlier versions stay as they are, so results read from them before
+        remain readable.
+        """
+        schema, _ = split_name(name, self.default_schema)
+        version = f"{self.qualify(name)}_{run_tag()}"
+        if self.table_type(name) not in (None, "VIEW"):
+            raise TableExistsError(f"{self.qualify(name)} is a table without versions")
+        self.write_table(df, version, mode="error")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS SELECT * FROM {version}")
+        return self.read_table(version)
+
     # -- O3: source ----------------------------------------------------------
     def attach_shortcut(
         self,
@@ -201,9 +231,10 @@ class Lakehouse:
         replacing it never touches the files. Parquet and ORC take their
         schema from the files unless one is given; CSV and JSON need a
         declared schema so no inference pass reads the data. ``partition_by``
-        names ``key=value`` folder levels, whose partitions are recovered
-        before the scan is returned; ``recursive`` reads files in nested
-        folders that are not partitions (for example ``yyyy/MM/dd``).
+        names ``key=value`` folder levels; without it Spark infers them. The
+        partitions are recovered before the scan is returned. ``recursive``
+        reads files in nested folders that are not partitions (for example
+        ``yyyy/MM/dd``); a folder that mixes both is read that way by itself.
         Reader options such as ``header``, ``sep`` or a file-system setting
         like ``fs.s3a.endpoint`` are stored with the table.
         """
@@ -229,6 +260,8 @@ class Lakehouse:
         opts = dict(options or {})
         if recursive:
             opts["recursiveFileLookup"] = "true"
+        if not partition_by and not recursive and self._needs_recursion(uri):
+            opts["recursiveFileLookup"] = "true"
         columns = f"({_schema_ddl(schema)})" if schema is not None else ""
         parts = [f"CREATE TABLE {qualified} {columns} USING {fmt}"]
         if partition_by:
@@ -241,10 +274,22 @@ class Lakehouse:
             )
         parts.append(f"LOCATION {_sql_string(uri)}")
         self.spark.sql(" ".join(parts))
-        if partition_by:
+        if self._partition_columns(qualified):
             self.spark.catalog.recoverPartitions(qualified)
         return self.spark.table(qualified)
 
+    def _needs_recursion(self, uri: str) -> bool:
+        """Whether data files lie in nested folders that are not all partitions of the same keys."""
+        try:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri).inputFiles()
+        except AnalysisException:  # nothing has landed there yet
+            return False
+        layouts = set()
+        for file in files:
+            levels = path_only(file).removeprefix(path_only(uri).rstrip("/")).strip("/").split("/")[:-1]
+            layouts.add(tuple(level.partition("=")[0] if "=" in level else None for level in levels))
+        return len(layouts) > 1 or any(None in keys for keys in layouts)
+
     def refresh_shortcut(self, name: str) -> DataFrame:
         """Pick up files and partitions that landed since the shortcut was attached."""
         qualified = self.qualify(name)

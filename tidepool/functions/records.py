@@ -131,7 +131,7 @@ def to_cents(price: Column | str) -> Column:
     return F.round(p * 100).cast("bigint")
 
 
-def _path_only(uri: str) -> str:
+def path_only(uri: str) -> str:
     """The path part of a file URI, percent-escapes decoded (``file:///a%20b/`` is ``/a b/``)."""
     from urllib.parse import unquote, urlsplit
 
@@ -149,5 +149,14 @@ def relative_path(file_path: Column | str, folder: str) -> Column:
     p = F.col(file_path) if isinstance(file_path, str) else file_path
     no_scheme = F.regexp_replace(p, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     decoded = F.url_decode(F.regexp_replace(no_scheme, r"\+", "%2B"))
-    prefix = _path_only(folder).rstrip("/") + "/"
+    prefix = path_only(folder).rstrip("/") + "/"
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30))
+
+
+def wall_clock_micros(column: str) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, whatever the session's time zone."""
+    c = f"`{column}`"
+    return F.expr(
+        f"unix_date(to_date({c})) * 86400000000L + hour({c}) * 3600000000L "
+        f"+ minute({c}) * 60000000L + CAST(date_part('SECOND', {c}) * 1000000 AS BIGINT)"
+    )

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
 from tidepool.catalog import Lakehouse
-from tidepool.functions.records import RECORD_COLUMNS, RECORD_SCHEMA, is_hidden_path, path_dir, relative_path
+from tidepool.functions.records import (
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    is_hidden_path,
+    partition_value,
+    path_dir,
+    relative_path,
+    unescape_path_value,
+)
 from tidepool.operators.definitions import attachable_definitions
 
 # Types of the partition keys the landing zone uses; other keys are text.
@@ -36,7 +44,8 @@ def shortcut_layouts(listing: DataFrame) -> DataFrame:
     """Per shortcut, the ordered partition keys of its data-file directories (empty when none).
 
     A directory counts as partitioned when every segment has the form
-    ``key=value``; files under ``yyyy/MM/dd`` folders give no keys.
+    ``key=value``; files under ``yyyy/MM/dd`` folders give no keys, nor does a
+    folder that mixes layouts.
     """
     dirs = (
         listing.where(~is_hidden_path("rel_path"))
@@ -48,7 +57,10 @@ def shortcut_layouts(listing: DataFrame) -> DataFrame:
         F.col("_dir").rlike(r"^[^/=]+=[^/]*(/[^/=]+=[^/]*)*$"),
         F.transform(segments, lambda s: F.substring_index(s, "=", 1)),
     ).otherwise(F.array().cast("array<string>"))
-    return dirs.groupBy("shortcut_id").agg(F.max(keys).alias("partition_keys"))
+    layouts = dirs.groupBy("shortcut_id").agg(F.collect_set(keys).alias("_layouts"))
+    mixed = F.size("_layouts") > 1
+    none = F.array().cast("array<string>")
+    return layouts.select("shortcut_id", F.when(mixed, none).otherwise(F.get("_layouts", F.lit(0))).alias("partition_keys"))
 
 
 def landing_targets(
@@ -137,15 +149,24 @@ def attach_target(lh: Lakehouse, target: Target, record_schema: StructType = REC
 
 
 def with_lineage(scan: DataFrame, target: Target, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """A shortcut scan in bronze layout: shortcut id, relative file path, record columns, load date."""
-    load_date: Column = (
-        F.col("load_date") if "load_date" in target.partition_keys else F.lit(None).cast("date")
-    )
+    """A shortcut scan in bronze layout: shortcut id, relative file path, record columns, load date.
+
+    In a folder read without partitions, values that ``key=value`` folders
+    give are taken from the file's path.
+    """
+    path = relative_path(F.col("_metadata.file_path"), target.location)
+
+    def value(name: str) -> Column:
+        stored = F.col(name) if name in scan.columns else F.lit(None).cast(PARTITION_KEY_TYPES[name])
+        if name in target.partition_keys or name not in PARTITION_KEY_TYPES:
+            return stored.alias(name)
+        raw = partition_value(path_dir(path), name)
+        given = unescape_path_value(raw).cast(PARTITION_KEY_TYPES[name])
+        return F.when(raw.isNotNull(), given).otherwise(stored).alias(name)
+
     return scan.select(
         F.lit(target.shortcut_id).cast("bigint").alias("shortcut_id"),
-        relative_path(F.col("_metadata.file_path"), target.location).alias("rel_path"),
-        *[F.col(c) for c in columns],
-        load_date.alias("load_date"),
+        path.alias("rel_path"), *map(value, columns), value("load_date"),
     )
 
 

@@ -18,6 +18,7 @@ from tidepool.functions.records import (
     partition_value,
     path_dir,
     unescape_path_value,
+    wall_clock_micros,
 )
 
 # A directory path whose every segment has the form key=value.
@@ -101,9 +102,7 @@ def late_arrivals(records: DataFrame, listing: DataFrame, lateness_hours: int =
     )
     rows = records.select("file_id", "event_ts").join(first_seen, "file_id", "left")
     late = F.col("event_ts") < F.col("first_listed_ts") - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-    lateness_us = F.unix_micros(F.col("first_listed_ts").cast("timestamp")) - F.unix_micros(
-        F.col("event_ts").cast("timestamp")
-    )
+    lateness_us = wall_clock_micros("first_listed_ts") - wall_clock_micros("event_ts")
     return rows.groupBy("file_id").agg(
         F.min("shortcut_id").alias("shortcut_id"),
         F.min("first_listed_ts").alias("first_listed_ts"),

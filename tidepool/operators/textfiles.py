@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BOM = "\ufeff"
 
@@ -20,14 +21,16 @@ def option(name: str, options_json: Column | str = "options_json") -> Column:
     return F.get_json_object(opts, f"$.{name}")
 
 
-def declared_names(schema_ddl: Column | str = "schema_ddl") -> Column:
-    """The column names of a DDL column list (``a STRING, b INT``) in order, or null."""
-    ddl = F.col(schema_ddl) if isinstance(schema_ddl, str) else schema_ddl
-    parts = F.split(ddl, ",")
-    return F.when(
-        ddl.isNotNull() & (F.trim(ddl) != ""),
-        F.transform(parts, lambda p: F.regexp_extract(p, r"^\s*`?([^`\s]+)`?", 1)),
-    )
+def with_declared_names(defs: DataFrame, alias: str) -> DataFrame:
+    """Add the column names of each definition's column list (``a STRING, b INT``), or null.
+
+    Definitions are configuration, a few rows however much data they name, so
+    their distinct column lists are parsed by the driver.
+    """
+    lists = [r[0] for r in defs.select("schema_ddl").distinct().collect() if (r[0] or "").strip()]
+    names = [(ddl, StructType.fromDDL(ddl).names) for ddl in lists]
+    known = defs.sparkSession.createDataFrame(names, f"schema_ddl STRING, {alias} ARRAY<STRING>")
+    return defs.join(known, "schema_ddl", "left")
 
 
 def first_line(content: Column | str = "content") -> Column:
@@ -53,12 +56,9 @@ def csv_header_check(bodies: DataFrame, listing: DataFrame, defs: DataFrame) ->
     The header fits when it splits on the shortcut's ``sep`` (``,`` when not
     given) into exactly the declared column names in order, ignoring case.
     """
-    csv_defs = defs.where(
-        (F.lower(F.trim("file_format")) == "csv") & (option("header") == "true")
-    ).select(
-        "shortcut_id",
-        F.coalesce(option("sep"), F.lit(",")).alias("_sep"),
-        declared_names().alias("_names"),
+    csv_defs = defs.where((F.lower(F.trim("file_format")) == "csv") & (option("header") == "true"))
+    csv_defs = with_declared_names(csv_defs, "_names").select(
+        "shortcut_id", F.coalesce(option("sep"), F.lit(",")).alias("_sep"), "_names"
     )
     files = file_shortcuts(listing, csv_defs)
     header = first_line()

@@ -7,15 +7,15 @@ of every record they set aside, so the files are read whole and split into
 records here, and every field is checked and converted with Spark
 expressions:
 
-* JSON lines are split with ``split``, parsed with ``try_parse_json`` into a
-  VARIANT and checked by the variant type of each field; all of it runs in
-  the JVM.
+* JSON lines are read line by line, so large files are split between tasks,
+  parsed with ``try_parse_json`` into a VARIANT and checked by the variant type
+  of each field; all of it runs in the JVM.
 * CSV records can span lines inside quotes, so a file is split into records
   and fields by a short sequential scan in Python, run per file inside
   ``mapInPandas``; checking and converting the fields is again Spark
   expressions.
 
-Files are read whole, one row per file. Landing files are small (the
+CSV files are read whole, one row per file. Landing files are small (the
 landing zone writes them at up to about 100 KB), and a CSV file whose records
 span lines cannot be split between tasks anyway. Spark spreads the files
 over tasks, so the work grows with the number of files, not with one task.
@@ -57,9 +57,9 @@ from pyspark.sql.types import (
 from tidepool.functions.records import TEXT_RECORD_SCHEMA, relative_path
 
 BOM = "\ufeff"
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_TEXT = r"^-?\d+$"
-CENTS_TEXT = r"^-?\d+(\.\d{1,2})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+INTEGER_TEXT = r"^-?\d+\z"
+CENTS_TEXT = r"^-?\d+(\.\d{1,2})?\z"
 
 # Layout of a split file: one row per record, in file order.
 SPLIT_SCHEMA = StructType([
@@ -182,14 +182,18 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 
 # -- JSON lines -----------------------------------------------------------------------
-def json_lines(files: DataFrame) -> DataFrame:
-    """Split whole JSON-lines files into their non-empty lines, a CR before LF dropped."""
-    lines = files.select(
-        "shortcut_id", "rel_path", F.posexplode(F.split("content", "\n")).alias("record_no", "raw")
-    )
+def json_lines(spark: SparkSession, shortcut_id: int, location: str) -> DataFrame | None:
+    """The non-empty lines of the JSON-lines files below ``location``, a CR before LF dropped.
+
+    Returns None when the folder does not exist.
+    """
+    if not folder_exists(spark, location):
+        return None
+    lines = spark.read.format("text").options(recursiveFileLookup="true", lineSep="\n").load(location)
     return lines.select(
-        "shortcut_id", "rel_path", F.col("record_no").cast("bigint"),
-        F.regexp_replace("raw", "\r$", "").alias("raw"),
+        F.lit(shortcut_id).cast("bigint").alias("shortcut_id"),
+        relative_path(F.col("_metadata.file_path"), location).alias("rel_path"),
+        F.regexp_replace("value", f"^{BOM}|\\r\\z", "").alias("raw"),
     ).where(F.col("raw") != "")
 
 
@@ -232,7 +236,7 @@ def typed_csv_records(records: DataFrame, schema: StructType = TEXT_RECORD_SCHEM
     for ok in oks:
         well_formed = well_formed & F.coalesce(ok, F.lit(False))
     return records.select(
-        "shortcut_id", "rel_path", "record_no", "raw", well_formed.alias("well_formed"), *values
+        "shortcut_id", "rel_path", "raw", well_formed.alias("well_formed"), *values
     )
 
 
@@ -264,11 +268,23 @@ def _json_field(doc: Column, name: str, dtype) -> tuple[Column, Column]:
 def typed_json_lines(lines: DataFrame, schema: StructType = TEXT_RECORD_SCHEMA) -> DataFrame:
     """JSON lines with ``well_formed`` and the declared columns converted.
 
-    A line is well-formed when it parses as one JSON object (duplicate keys
-    do not parse) and each declared field present fits its type.
+    A line is well-formed when all of it is one JSON object (of a repeated key
+    the last value counts) and each declared field present fits its type. The
+    parser ignores what follows a value, so the line is parsed as the first of
+    two array elements; the second, a hash of the line, proves that it was
+    reached.
     """
-    doc = F.try_parse_json("raw")
-    parsed = lines.select("*", doc.alias("_doc"))
+    mark = F.xxhash64("raw")
+    key = "spark.sql.variant.allowDuplicateKeys"
+    session = lines.sparkSession
+    previous = session.conf.get(key)
+    session.conf.set(key, "true")
+    try:
+        both = lines.select("*", F.try_parse_json(F.concat(F.lit("["), "raw", F.lit(","), mark, F.lit("]"))).alias("_both"))
+    finally:
+        session.conf.set(key, previous)
+    whole = (F.try_variant_get("_both", "$[1]", "bigint") == mark) & F.try_variant_get("_both", "$[2]", "variant").isNull()
+    parsed = both.withColumn("_doc", F.when(whole, F.try_variant_get("_both", "$[0]", "variant")))
     is_object = F.col("_doc").isNotNull() & F.schema_of_variant("_doc").startswith("OBJECT")
     values, oks = [], []
     for f in schema.fields:
@@ -279,7 +295,7 @@ def typed_json_lines(lines: DataFrame, schema: StructType = TEXT_RECORD_SCHEMA)
     for ok in oks:
         well_formed = well_formed & F.coalesce(ok, F.lit(False))
     return parsed.select(
-        "shortcut_id", "rel_path", "record_no", "raw", well_formed.alias("well_formed"), *values
+        "shortcut_id", "rel_path", "raw", well_formed.alias("well_formed"), *values
     )
 
 

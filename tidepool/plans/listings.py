@@ -110,7 +110,7 @@ CSV_HEADER_CHECK_SQL = """
 WITH d AS (
   SELECT shortcut_id, coalesce(json_extract_string(options_json, '$.sep'), ',') AS sep,
          CASE WHEN schema_ddl IS NOT NULL AND trim(schema_ddl) <> '' THEN
-           list_transform(string_split(schema_ddl, ','),
+           list_transform(string_split(regexp_replace(schema_ddl, '[(][^)]*[)]', '', 'g'), ','),
                           lambda x: lower(split_part(trim(x), ' ', 1))) END AS names
   FROM shortcut_defs
   WHERE lower(trim(file_format)) = 'csv' AND json_extract_string(options_json, '$.header') = 'true'),

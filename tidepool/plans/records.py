@@ -136,9 +136,17 @@ FROM change_records
 """
 
 
+#: What a change carries besides its entity and its place in time.
+PAYLOAD = [c for c in STATE_COLUMNS if c not in ("entity_key", "event_ts", "seq")]
+
+
 def open_lakehouse(spark: SparkSession) -> Lakehouse:
-    """The lakehouse over the session's shared storage root, default schema ``dbo``."""
-    return Lakehouse(spark, storage_root(spark))
+    """The lakehouse that jobs store their tables in, default schema ``dbo``.
+
+    ``spark.tidepool.root`` names a folder that outlives the session. Without
+    it, tables lie below the session's own checkpoint directory.
+    """
+    return Lakehouse(spark, spark.conf.get("spark.tidepool.root", None) or storage_root(spark))
 
 
 def store(lh: Lakehouse, df: DataFrame, base: str, **kwargs) -> DataFrame:
@@ -174,7 +182,9 @@ def upsert_current_state(spark: SparkSession, tables_dir: str, n_buckets: int =
 
     Records are batched by the month of their file's first listing pass,
     as a scheduled loader would see them, and merged in that order; the last
-    batch is then applied a second time, which changes nothing.
+    batch is then applied a second time, which changes nothing. The input is
+    reduced once, to the latest change of each entity in each batch; the merges
+    read that.
     """
     lh = open_lakehouse(spark)
     records = read_input(spark, tables_dir, "change_records")
@@ -182,6 +192,9 @@ def upsert_current_state(spark: SparkSession, tables_dir: str, n_buckets: int =
     batched = valid.join(first_listing(spark, tables_dir), "file_id", "left").withColumn(
         "_batch", F.date_trunc("month", "first_listed_ts")
     )
+    latest = batched.groupBy("_batch", "entity_key").agg(F.max(F.struct("event_ts", "seq", *PAYLOAD)).alias("_latest"))
+    latest = latest.select("_batch", "entity_key", "_latest.*")
+    batched = store(lh, latest.hint("rebalance", "_batch"), "latest_by_batch", partition_by=["_batch"])
     # The time span is fixed, so the batch list is a handful of months.
     batches = sorted(
         (r[0] for r in batched.select("_batch").distinct().collect()),

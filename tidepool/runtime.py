@@ -4,7 +4,8 @@ Every job stores its tables and folders below one shared storage root. On a
 cluster that root is the folder named by the session's checkpoint directory
 (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), which all
 executors can reach. Only when the session names none, as in a local test run,
-a fresh local folder is created and registered as the checkpoint directory.
+a fresh local folder is created and registered as the checkpoint directory; on
+a cluster that would scatter tables over the workers' disks, so it is refused.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ def storage_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp")))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.catalog import Lakehouse
-from tidepool.functions.records import STATE_COLUMNS
+from tidepool.functions.records import STATE_COLUMNS, wall_clock_micros
 from tidepool.operators.changes import valid_records
 from tidepool.operators.landing import Target, file_schema, with_lineage
 from tidepool.operators.merge import StateTable
@@ -54,10 +54,8 @@ def append_by_batch(lh: Lakehouse, table: str) -> Callable[[DataFrame, int], Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        if lh.table_type(table) is None:
-            lh.write_table(rows, table, mode="error", partition_by=["batch_id"])
-        else:
-            lh.write_table(rows, table, mode="overwrite", replace_partitions=True)
+        lh.create_table(rows, table, partition_by=["batch_id"])
+        lh.write_table(rows, table, mode="overwrite", replace_partitions=True)
 
     return write
 
@@ -94,12 +92,7 @@ NTZ_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def ntz_to_instant(col: str) -> F.Column:
-    c = f"`{col}`"
-    micros = (
-        f"unix_date(to_date({c})) * 86400000000L + hour({c}) * 3600000000L "
-        f"+ minute({c}) * 60000000L + CAST(date_part('SECOND', {c}) * 1000000 AS BIGINT)"
-    )
-    return F.expr(f"timestamp_micros({micros})")
+    return F.timestamp_micros(wall_clock_micros(col))
 
 
 def instant_to_ntz(col: str) -> F.Column:
