@@ -82,9 +82,9 @@ def dearest(price: np.ndarray, counts: np.ndarray, size: int) -> dict[int, int]:
     return {length: min(n, int(counts[length])) for length, n in chosen.items()}
 
 
-def cover(counts: np.ndarray, size: int, steps: int = 300, rate: float = 0.5) -> list[tuple[dict[int, int], float]]:
+def cover(counts: np.ndarray, size: int, steps: int = 200, rate: float = 0.5) -> list[tuple[dict[int, int], float]]:
     """Fractional numbers of configurations that cover ``counts``, by multiplicative weights."""
-    price = np.arange(size + 1) / size
+    price = (np.arange(size + 1) / size) ** 1.3  # long pieces first, or short ones run out that could fill up
     covered, used = np.zeros(size + 1), {}
     some = counts > 0
     for _ in range(steps):
@@ -100,40 +100,50 @@ def cover(counts: np.ndarray, size: int, steps: int = 300, rate: float = 0.5) ->
     return sorted(((dict(k), x / scale) for k, x in used.items()), key=lambda kx: (-kx[1], sorted(kx[0].items())))
 
 
-def best_fit(counts: np.ndarray, size: int) -> list[dict[int, int]]:
-    """Place single pieces, longest first, each where it leaves the least room."""
-    rooms: list[list[int]] = [[] for _ in range(size + 1)]
-    filled: list[dict[int, int]] = []
+def best_fit(counts: np.ndarray, size: int) -> list[tuple[dict[int, int], int]]:
+    """Place pieces longest first, each where it leaves the least room.
+
+    Sequences filled alike are held as one with their number, so the work
+    depends on the lengths there are and hardly on how many pieces.
+    """
+    rooms: list[list[tuple[dict[int, int], int]]] = [[] for _ in range(size + 1)]
     for length in range(size, 0, -1):
-        for _ in range(int(counts[length])):
-            room = next((r for r in range(length, size + 1) if rooms[r]), None)
-            if room is None:
-                filled.append({})
-                room, place = size, len(filled) - 1
+        left = int(counts[length])
+        while left:
+            room = next((r for r in range(length, size + 1) if rooms[r]), size)
+            if rooms[room]:
+                chosen, times = rooms[room].pop()
             else:
-                place = rooms[room].pop()
-            filled[place][length] = filled[place].get(length, 0) + 1
-            rooms[room - length].append(place)
-    return filled
+                chosen, times = {}, -(-left // (size // length))
+            used = min(times, left)
+            if used < times and chosen:
+                rooms[room].append((chosen, times - used))
+            rooms[room - length].append((chosen | {length: chosen.get(length, 0) + 1}, used))
+            left -= used
+    return [alike for room in rooms for alike in room]
 
 
 def configurations(counts: np.ndarray, size: int) -> list[tuple[dict[int, int], int]]:
-    """Whole numbers of configurations that hold exactly ``counts`` pieces of each length."""
+    """Whole numbers of configurations that hold exactly ``counts`` pieces of each length.
+
+    Of the fractional solution, whole copies of configurations that leave next
+    to no room are taken. What rounding leaves is solved again while that still
+    places much, then put where it fits best.
+    """
     left, plan = counts.astype(np.int64).copy(), []
     if left[size]:
         plan.append(({size: 1}, int(left[size])))
         left[size] = 0
-    while left.sum() > LAST_PIECES:
-        before = left.sum()
+    while (before := int(left.sum())) > LAST_PIECES:
         for chosen, amount in cover(left, size):
             times = min([int(amount), *(int(left[length]) // n for length, n in chosen.items())])
-            if times > 0:
+            if times > 0 and sum(length * n for length, n in chosen.items()) >= size - size // 500:
                 plan.append((chosen, times))
                 for length, n in chosen.items():
                     left[length] -= n * times
-        if left.sum() > 0.9 * before:
+        if left.sum() > 0.8 * before:
             break
-    return plan + [(chosen, 1) for chosen in best_fit(left, size)]
+    return plan + best_fit(left, size)
 
 
 def _places(plan: list[tuple[dict[int, int], int]]) -> np.ndarray:
