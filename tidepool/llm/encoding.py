@@ -1,67 +1,94 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
-A tokenizer never joins characters across certain places. Texts are cut there,
-and the ids of each stretch are remembered, since most stretches recur. The
-ids are those of the whole text.
+Two kinds of vocabulary have a faster way to the same ids. Byte-level ones,
+whose tokens may lead with a space, are run by ``tiktoken`` on the vocabulary
+of the file. Those that drop white space are asked word by word, and the ids of
+many words are remembered.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from array import array
 from pathlib import Path
 
+import tiktoken
 from tokenizers import Tokenizer
 
 REMEMBERED = 400_000
-#: A space inside or at the end of a run of white space, where a tokenizer with
-#: leading spaces does not always start a token.
-BOUND_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
+#: How byte-level vocabularies cut a text before merging.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class _Ids(dict):
-    """Little-endian 32-bit ids by stretch; starts afresh when full, so memory stays bounded."""
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a vocabulary: itself if printable, else one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + n for n, b in enumerate(hidden)}
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.tokenizer, self.lead = tokenizer, lead
 
-    def __missing__(self, stretch: str | bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        text = stretch if isinstance(stretch, str) else stretch.decode()
-        ids = array("I", self.tokenizer.encode(self.lead + text, add_special_tokens=False).ids).tobytes()
-        if len(stretch) < 64:
-            self[stretch] = ids
+BYTE_CHARACTERS = _byte_characters()
+
+
+class _Words(dict):
+    """Little-endian 32-bit ids by word; of the first words up to a bound, so memory stays bounded."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text[-1] in ".," and text[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        low = text.lower()
+        if low.isalpha() and max(text) < "ɐ":  # letters that no normal form changes
+            spelled = low.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(word) < 64 and len(self) < REMEMBERED:
+            self[word] = ids
         return ids
 
 
+def _byte_level(definition: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level tokenizer file, run by ``tiktoken``; its merges rank as their ids do."""
+    content = json.loads(definition)
+    special = {t["content"] for t in content["added_tokens"]}
+    back = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
+    ranks = {bytes(back[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, without special tokens.
 
     ``cut`` says where the tokenizer always separates tokens: ``"before spaces"``
     for byte-level vocabularies whose tokens may lead with one space, ``"at
-    spaces"`` for those that drop white space, ``"nowhere"`` for any other.
+    spaces"`` for lower-case ones that drop white space, ``"nowhere"`` for any
+    other.
     """
 
     def __init__(self, definition: str, cut: str = "nowhere"):
         if cut not in ("before spaces", "at spaces", "nowhere"):
             raise ValueError(f"unknown cut: {cut!r}")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.cut = cut
-        self.first = _Ids(self.tokenizer, "")
-        self.later = _Ids(self.tokenizer, " ")
+        if cut == "before spaces":
+            self.bytes = _byte_level(definition)
+        else:
+            self.tokenizer = Tokenizer.from_str(definition)
+            self.tokenizer.encode_special_tokens = True
+            self.words = _Words(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; null counts as empty."""
         if not text:
             return b""
+        if self.cut == "before spaces":
+            return array("I", self.bytes.encode_ordinary(text)).tobytes()
         if self.cut == "at spaces":
-            return b"".join(map(self.first.__getitem__, text.encode().split()))
-        if self.cut == "nowhere" or BOUND_SPACE.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        head, *rest = text.split(" ")
-        return self.first[head] + b"".join(map(self.later.__getitem__, rest))
+            return b"".join(map(self.words.__getitem__, text.encode().split()))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def definition(path: str) -> str:
