@@ -38,9 +38,9 @@ class _Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text[-1] in ".," and text[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
         low = text.lower()
+        if low[-1] in ".," and low[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
         if low.isalpha() and max(text) < "ɐ":  # letters that no normal form changes
             spelled = low.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
