@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from functools import lru_cache
 from pathlib import Path
 
 import tiktoken
@@ -91,6 +92,12 @@ class Encoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
+@lru_cache(maxsize=2)
+def encoder(definition: str, cut: str) -> Encoder:
+    """The encoder that tasks of one Python worker share, with the words it remembers."""
+    return Encoder(definition, cut)
+
+
 def definition(path: str) -> str:
     """The content of a tokenizer file, to be sent to the executors."""
     return Path(path).read_text(encoding="utf-8")

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.encoding import Encoder, definition
+from tidepool.llm.encoding import definition, encoder
 from tidepool.llm.graph import stored
 from tidepool.sources.tables import read_input
 
@@ -42,14 +42,14 @@ def _pieces(tokenizer: str, cut: str, end_id: int, size: int):
     """Per piece: its place in the document, its checksum, and its number among this task's pieces of that length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, cell, seen = Encoder(tokenizer, cut), TaskContext.get().partitionId(), Counter()
+        encode, cell, seen = encoder(tokenizer, cut).encode, TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], "<u4").tobytes()
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "cell", "nth"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, start = encoder.encode(text.as_py()) + end, 0
+                ids, start = encode(text.as_py()) + end, 0
                 for number, length in enumerate(cut_lengths(len(ids) // 4, size)):
                     rows.append((doc, number, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), cell, seen[length]))
                     seen[length] += 1

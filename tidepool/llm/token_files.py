@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.encoding import Encoder, definition, vocabulary_bits
+from tidepool.llm.encoding import definition, encoder, vocabulary_bits
 from tidepool.runtime import new_run_dir
 from tidepool.sources.tables import read_input
 
@@ -68,7 +68,7 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 def _blocks(tokenizer: str, cut: str, end_id: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = Encoder(tokenizer, cut), TaskContext.get().partitionId()
+        encode, shard = encoder(tokenizer, cut).encode, TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         docs, parts, held, before = [], [], 0, 0
 
@@ -82,7 +82,7 @@ def _blocks(tokenizer: str, cut: str, end_id: int, bits: int):
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 docs.append(doc)
-                parts.append(encoder.encode(text.as_py()) + end)
+                parts.append(encode(text.as_py()) + end)
                 held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield block()
