@@ -66,6 +66,45 @@ def test_jobs_run_twice_in_one_session(spark, small_tables):
     assert sorted(first) == sorted(second)
 
 
+def test_nation_revenue_by_month(spark, small_tables, duck):
+    columns, want = sql_rows(duck, notebook.NATION_REVENUE_BY_MONTH_SQL)
+    got_columns, got = spark_rows(notebook.nation_revenue_by_month(spark, small_tables))
+    assert got_columns == columns and len(want) > 100
+    assert [r[:4] for r in sorted(got, key=repr)] == [r[:4] for r in sorted(want, key=repr)]
+    value = {r[:3]: r[4] for r in got}
+    assert value == pytest.approx({r[:3]: r[4] for r in want})
+
+
+def test_text_round_trip_keeps_odd_values(spark, scratch_dir):
+    # Made-up texts that text formats tend to lose.
+    texts = [None, "", "\0", " edge ", 'say "hi", twice', "two\nlines", "\r\n", "\\", "\U0001f600", "null"]
+    rows = [(i, t, t, None, 1) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, notebook.DOCUMENT_SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert sorted(map(tuple, notebook.text_format_roundtrip(spark, scratch_dir).collect())) == rows
+
+
+def test_monthly_state_changes(spark, scratch_dir):
+    # Made-up changes: file 1 lands in January, 2 in February, 3 in March; 4 is never listed.
+    at = lambda month, day=1: dt.datetime(2026, month, day)
+    changes = [
+        (1, "a", "I", at(1), 1), (1, "a", "I", at(1), 1), (1, "b", "I", at(1), 1), (1, "c", " u", at(1), 1), (1, "A", "I", at(1), 1),
+        (2, "a", "U", at(2), 2), (2, "b", "D", at(1), 1), (2, "c", "U", dt.datetime(2025, 12, 1), 9), (2, None, "I", at(2), 1),
+        (3, "b", "I", at(3), 3), (3, "a", "?", at(3), 9), (4, "d", "I", at(1), 1),
+    ]
+    rows = [(*change, None, None, None, None, None, None) for change in changes]
+    schema = "file_id BIGINT, entity_key STRING, op STRING, event_ts TIMESTAMP_NTZ, seq BIGINT, region STRING, amount DECIMAL(18,2), qty INT, tags ARRAY<STRING>, attrs STRING, note STRING"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/change_records.parquet")
+    sightings = [(1, at(1, 31)), (1, at(2, 1)), (2, at(2, 1)), (3, at(3, 5))]
+    spark.createDataFrame(sightings, "file_id BIGINT, listed_ts TIMESTAMP_NTZ").write.parquet(f"{scratch_dir}/landed_files.parquet")
+    got = sorted(map(tuple, records.monthly_state_changes(spark, scratch_dir).collect()))
+    assert got == [
+        (dt.date(2026, 1, 1), "A", "added", at(1), 1), (dt.date(2026, 1, 1), "a", "added", at(1), 1),
+        (dt.date(2026, 1, 1), "b", "added", at(1), 1), (dt.date(2026, 1, 1), "c", "added", at(1), 1),
+        (dt.date(2026, 2, 1), "a", "updated", at(2), 2), (dt.date(2026, 2, 1), "b", "removed", None, None),
+        (dt.date(2026, 3, 1), "b", "added", at(3), 3),
+    ]
+
+
 # -- keyed merge -------------------------------------------------------------------
 def _change(key, op, hour, seq, amount="1.00", region="eu", qty=1, note=None):
     ts = dt.datetime(2026, 1, 1) + dt.timedelta(hours=hour)

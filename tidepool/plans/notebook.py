@@ -48,10 +48,10 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "timestampNTZFormat": TEXT_TIMESTAMP_FORMAT,
 }
-# Reading keeps the two apart: an unquoted empty field comes back as the
-# NUL placeholder, which maps to null, while "" stays empty text. A value
-# that is exactly one NUL character would read back as null.
-CSV_READ_OPTIONS = dict(CSV_WRITE_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
+# Reading keeps the two apart: an unquoted empty field comes back as a
+# placeholder, which maps to null, while "" stays empty text. Only a value that
+# is exactly the placeholder would read back as null.
+CSV_READ_OPTIONS = dict(CSV_WRITE_OPTIONS, multiLine="true", nullValue="\u0001null field\u0001", emptyValue="")
 JSON_ROUNDTRIP_OPTIONS = {"timestampNTZFormat": TEXT_TIMESTAMP_FORMAT}
 
 # Reference SQL (DuckDB dialect) stating what each job returns, over the
@@ -68,7 +68,15 @@ FROM orders JOIN customer ON c_custkey = o_custkey
 GROUP BY c_mktsegment
 """
 
-READ_TABLE_DEFAULT_SCHEMA_SQL = "SELECT o_orderkey, o_orderstatus FROM orders"
+NATION_REVENUE_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', o_orderdate) AS DATE) AS order_month, r_name AS region_name, n_name AS nation_name,
+       count(DISTINCT o_orderkey) AS n_orders, CAST(sum(l_extendedprice * (1 - l_discount)) AS DOUBLE) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+JOIN nation ON c_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+GROUP BY ALL
+"""
+
+READ_TABLE_DEFAULT_SCHEMA_SQL ="SELECT o_orderkey, o_orderstatus FROM orders"
 
 WRITE_TABLE_PARTITIONED_ROUNDTRIP_SQL = "SELECT o_orderkey, o_totalprice, o_orderstatus FROM orders"
 
@@ -123,6 +131,35 @@ def segment_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.groupBy("c_mktsegment").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
+def nation_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly orders and revenue per customer nation, over five tables read in place; stored as a table.
+
+    Lines are summed per order first, so the joins carry one row for each
+    order and not one for each line.
+    """
+    lh = open_lakehouse(spark)
+    tag = run_tag()
+    lines, orders, customer, nation, region = (
+        lh.attach_shortcut(f"{name}_{tag}", table_path(tables_dir, name))
+        for name in ("lineitem", "orders", "customer", "nation", "region")
+    )
+    value = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    sold = lines.groupBy("l_orderkey").agg(F.sum(value).alias("revenue"))
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey")).select(
+        "n_nationkey", F.col("n_name").alias("nation_name"), F.col("r_name").alias("region_name")
+    )
+    placed = (
+        orders.join(sold, F.col("o_orderkey") == F.col("l_orderkey"))
+        .join(customer, F.col("o_custkey") == F.col("c_custkey"))
+        .join(places, F.col("c_nationkey") == F.col("n_nationkey"))
+    )
+    month = F.trunc("o_orderdate", "month").alias("order_month")
+    report = placed.groupBy(month, "region_name", "nation_name").agg(
+        F.count_distinct("o_orderkey").alias("n_orders"), F.sum("revenue").cast("double").alias("revenue")
+    )
+    return store(lh, report, "nation_revenue_by_month")
+
+
 def read_table_default_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read ``orders`` by bare name while a second schema and a temp view share the name."""
     lh = open_lakehouse(spark)
@@ -131,13 +168,15 @@ def read_table_default_schema(spark: SparkSession, tables_dir: str) -> DataFrame
     other = f"other_{run_tag()}"
     decoy = orders.select((-F.col("o_orderkey")).alias("o_orderkey"), F.lit("X").alias("o_orderstatus"))
     lh.write_table(decoy, f"{other}.orders", mode="error")
-    view = f"orders_view_{run_tag()}"
-    spark.sql("SELECT 0L AS o_orderkey, 'V' AS o_orderstatus").createOrReplaceTempView("orders")
+    # A view of this name that the session already has serves as well, and stays.
+    has_view = any(t.isTemporary and t.name == "orders" for t in spark.catalog.listTables())
+    if not has_view:
+        spark.sql("SELECT 0L AS o_orderkey, 'V' AS o_orderstatus").createTempView("orders")
     try:
         result = lh.read_table("ORDERS").select("o_orderkey", "o_orderstatus")
     finally:
-        spark.catalog.dropTempView("orders")
-    del view
+        if not has_view:
+            spark.catalog.dropTempView("orders")
     if spark.catalog.currentDatabase() != current:
         raise LakehouseError("reading a table changed the session's current schema")
     return result
@@ -233,18 +272,24 @@ def _text_roundtrip(spark: SparkSession, df: DataFrame, schema: StructType, labe
     via_json = lh.attach_shortcut(
         f"{label}_json_{tag}", json_dir, format="json", schema=schema, options=JSON_ROUNDTRIP_OPTIONS
     )
-    return via_csv, via_json
+    if _content(via_csv) != _content(via_json):
+        raise LakehouseError(f"the {label} differ between their CSV and JSON-lines folders")
+    return via_csv
+
+
+def _content(df: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes: equal for equal rows in any order."""
+    digest = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns]).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
 
 def text_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents through a CSV and a JSON-lines shortcut; returns the CSV read-back."""
+    """Documents through a CSV and a JSON-lines shortcut, which must agree; returns the CSV read-back."""
     docs = read_input(spark, tables_dir, "documents").select(*DOCUMENT_SCHEMA.fieldNames())
-    via_csv, _ = _text_roundtrip(spark, docs, DOCUMENT_SCHEMA, "documents")
-    return via_csv
+    return _text_roundtrip(spark, docs, DOCUMENT_SCHEMA, "documents")
 
 
 def events_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events through a CSV and a JSON-lines shortcut; returns the CSV read-back."""
+    """Events through a CSV and a JSON-lines shortcut, which must agree; returns the CSV read-back."""
     events = read_input(spark, tables_dir, "events").select(*EVENT_SCHEMA.fieldNames())
-    via_csv, _ = _text_roundtrip(spark, events, EVENT_SCHEMA, "events")
-    return via_csv
+    return _text_roundtrip(spark, events, EVENT_SCHEMA, "events")

@@ -9,6 +9,7 @@ Stored tables get a run-unique name, so jobs sharing a session never collide.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,6 +214,34 @@ def upsert_current_state(spark: SparkSession, tables_dir: str, n_buckets: int =
     return state.live()
 
 
+def monthly_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the current state once a month and list what changed since the version before.
+
+    A file belongs to the month that first listed it; files never listed are
+    left out. Records are reduced once, to each entity's latest change of every
+    month, and each version is built from that. A delete wins over other
+    changes of the same time and sequence number. Every version stays readable.
+    """
+    lh = open_lakehouse(spark)
+    month = F.trunc("first_listed_ts", "month").alias("month")
+    listed = first_listing(spark, tables_dir).select("file_id", month)
+    valid = ops.valid_records(read_input(spark, tables_dir, "change_records")).join(listed, "file_id")
+    newest = F.max(F.struct("event_ts", "seq", (F.col("op") == "D").alias("deleted"), *PAYLOAD))
+    latest = store(lh, valid.groupBy("month", "entity_key").agg(newest.alias("latest")), "latest_by_month")
+
+    name = f"monthly_state_{run_tag()}"
+    before, found = spark.createDataFrame([], "entity_key STRING, event_ts TIMESTAMP_NTZ, seq BIGINT"), []
+    # The time span is fixed, so there are a handful of months.
+    for version in sorted(r.month for r in latest.select("month").distinct().collect()):
+        state = latest.where(F.col("month") <= F.lit(version)).groupBy("entity_key").agg(F.max("latest").alias("latest"))
+        state = lh.publish(state.where("NOT latest.deleted").select("entity_key", "latest.*").drop("deleted"), name)
+        found.append(ops.state_changes(before, state).select(F.lit(version).alias("version"), "*"))
+        before = state
+    if not found:
+        return ops.state_changes(before, before).select(F.lit(None).cast("date").alias("version"), "*")
+    return reduce(DataFrame.unionByName, found)
+
+
 def entity_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entity's version intervals, stored as a history table."""
     records = read_input(spark, tables_dir, "change_records")
