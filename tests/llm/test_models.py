@@ -121,3 +121,13 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"), field).collect()}
     want = "Of rivers\n\nRivers & stones run on.\n\nThey never rest, as the old song says."
     assert got == {1: want, 2: "", 3: "", 4: "", 5: want}
+
+
+def test_field_learned_from_a_table(spark):
+    # Pages made up for this test; few of many name their article.
+    page = "<nav><a href='/'>Home {0}</a></nav><article><p>Rivers run on, number {0}.</p></article><footer>Notice {0}</footer>"
+    rows = [(i, page.format(i) if i % 3 else None if i % 2 else "<p>Nothing</p>") for i in range(90)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").repartition(6)
+    field = html_text.learn_field(pages, most=40)
+    assert field.decode(html_text.block_features(html_text.leaf_blocks(page.format(900)))) == [0, 1, 0]
+    assert html_text.learn_field(pages.where("page_id < 0")).weights == {}

@@ -255,10 +255,15 @@ def extract_text(pages: DataFrame, field: Field) -> DataFrame:
 
 
 def learn_field(pages: DataFrame, most: int = 150) -> Field:
-    """Train on pages made from ``most`` pages of the table that mark their article."""
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html")
-    chosen = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(most).collect()
-    return train_field(labelled_pages([r.html for r in chosen]))
+    """Train on pages made from ``most`` pages of the table that mark their article.
+
+    Ids are chosen first: every partition offers ``most`` of them, and whole
+    pages of every partition would not fit the driver.
+    """
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id")
+    chosen = [r.page_id for r in marked.orderBy(F.xxhash64("page_id"), "page_id").limit(most).collect()]
+    found = {r.page_id: r.html for r in pages.where(F.col("page_id").isin(chosen)).select("page_id", "html").collect()}
+    return train_field(labelled_pages([found[p] for p in chosen]))
 
 
 def page_texts(spark, tables_dir: str) -> DataFrame:
