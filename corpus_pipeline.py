@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.exact_dedup import mark_duplicates
+from tidepool.llm.exact_dedup import mark_duplicates, text_digest
 from tidepool.llm.labelled import labelled_sample, remainder
-from tidepool.llm.mixing import copies_by_source
+from tidepool.llm.mixing import copies_by_source, document_size
 from tidepool.llm.ngram_join import ngram_components
 from tidepool.llm.packing import pack_documents
 from tidepool.llm.toxicity import train, without_toxic
@@ -31,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
-    return docs.join(mark_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of equal texts, keep the document with the largest id, and one row of it if its row is repeated."""
+    same = ["doc_id", "text_sha256"]
+    kept = mark_duplicates(docs).where("kept").select(*same).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("text_sha256"))
+    return rows.join(kept, same, "left_semi").groupBy(*same).agg(F.min("row").alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,10 +45,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
-    taken = copies_by_source(docs).where("copies > 0")
-    each = taken.select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).drop("copy")
-    return docs.join(each, "doc_id").select(docs.columns)
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Rows that share an id are told apart by source and size, in the same order
+    on both sides, so each row gets the copies that were dealt to it.
+    """
+    dealt = F.sort_array(F.collect_list(F.struct("source", "size", "copies")))["copies"]
+    taken = copies_by_source(docs).groupBy("doc_id").agg(dealt.alias("_copies"))
+    order = Window.partitionBy("doc_id").orderBy(F.col("source").cast("string"), document_size(F.col("text").cast("string")))
+    each = docs.join(taken, "doc_id").withColumn("_nth", F.row_number().over(order))
+    each = each.withColumn("_copies", F.element_at("_copies", F.col("_nth"))).where("_copies > 0")
+    return each.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

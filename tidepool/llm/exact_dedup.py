@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.graph import stored
@@ -113,6 +114,12 @@ def digests(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(_digests, "doc_id long, digest binary, n_bytes long")
 
 
+def text_digest(text: Column) -> Column:
+    """The digest that ``mark_duplicates`` gives a text as text_sha256."""
+    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.sha2(lower, 256)
+
+
 def distinct_texts(batch: DataFrame, buckets: int) -> DataFrame:
     """One entry for each distinct text of a batch: its largest doc_id and its number of documents."""
     entries = batch.groupBy("digest", "n_bytes").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
