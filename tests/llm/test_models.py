@@ -131,3 +131,25 @@ def test_field_learned_from_a_table(spark):
     field = html_text.learn_field(pages, most=40)
     assert field.decode(html_text.block_features(html_text.leaf_blocks(page.format(900)))) == [0, 1, 0]
     assert html_text.learn_field(pages.where("page_id < 0")).weights == {}
+
+
+@pytest.mark.parametrize("after", ["<body><p>Rivers run.</p>", "<p>Rivers run.</p>", "Rivers run.", "<br>Rivers run."])
+def test_text_after_a_head_left_open(after):
+    # Pages made up for this test.
+    page = "<html><head><title>T</title><meta name=a><template><p>no</p></template><style>p {}</style>\n" + after
+    assert [b.text for b in html_text.leaf_blocks(page)] == ["Rivers run."]
+
+
+@pytest.mark.parametrize("opening", ["div class='content'", "div"])
+def test_field_without_named_articles(spark, opening):
+    # Pages made up for this test; no element names their article.
+    page = "<ul class='menu'><li><a href='/'>Home {0}</a></ul><" + opening + "><p>Rivers run on, number {0}.</p><p>They never rest.</p></div><div class='footer'>Notice {0}</div>"
+    pages = spark.createDataFrame([(i, "u", page.format(i)) for i in range(60)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.learn_field(pages)).collect()}
+    assert got == {i: f"Rivers run on, number {i}.\n\nThey never rest." for i in range(60)}
+
+
+def test_field_of_pages_that_are_all_article(spark):
+    # Pages made up for this test.
+    pages = spark.createDataFrame([(i, "u", f"<main><p>Rivers run on, number {i}.</p></main>") for i in range(30)], "page_id long, url string, html string")
+    assert all(r.text for r in html_text.extract_text(pages, html_text.learn_field(pages)).collect())

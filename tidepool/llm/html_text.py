@@ -29,6 +29,8 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas select textarea title button audio video".split())
+#: Elements that can stand in a head; any other start tag, or text, ends one that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose content runs to their own end tag, whatever it holds.
 RAW = frozenset("script style textarea title iframe noscript".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img input ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split())
@@ -63,9 +65,16 @@ def leaf_blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def leave_head() -> None:
+        nonlocal hidden
+        stack.pop()
+        hidden -= 1
+
     while position < len(page):
         match = MARKUP.search(page, position)
         text = page[position : match.start() if match else len(page)]
+        if stack and stack[-1][0] == "head" and text.strip():
+            leave_head()
         if text and not hidden:
             parts.append(text)
             linked += len(text) if anchors else 0
@@ -75,6 +84,8 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if not match[2]:
             continue
         tag, closing = match[2].lower(), bool(match[1])
+        if stack and stack[-1][0] == "head" and not closing and tag not in IN_HEAD:
+            leave_head()
         if tag == "br" and not hidden:
             parts.append(" ")
         if tag not in INLINE and not hidden:
@@ -197,21 +208,40 @@ AROUND = [
     "footer", 'div class="footer"', 'div id="copyright"',
 ]
 BEFORE_ARTICLE = 13
+#: Class names and ids that say the same where no element does.
+ARTICLE_NAMES = frozenset(".article .content .post .entry .story .main".split())
+OTHER_NAMES = frozenset(
+    ".nav .menu .navigation .breadcrumb .cookie .notice .banner .consent .sidebar .related .links .ad .advert .sponsored .promo .newsletter "
+    ".search .subscribe .share .social .comments .comment .reply .header .footer .copyright".split()
+)
 
 
 def _wrap(opening: str, inside: list[str]) -> str:
     return f"<{opening}>{''.join(inside)}</{opening.split()[0]}>"
 
 
-def labelled_pages(pages: list[str], copies: int = 4, seed: int = 3) -> list[tuple[list[list[str]], list[int]]]:
-    """Features and labels of pages laid out anew from the blocks of pages that mark their article."""
+def _article(blocks: list[Block]) -> list[str]:
+    """Texts of the article where no element marks it: by class names, else running text, else all that no name sets apart."""
+    free = [b for b in blocks if not ({"nav", "aside", "header", "footer", "form"} | OTHER_NAMES) & set(b.around)]
+    named = [b.text for b in free if ARTICLE_NAMES & set(b.around)]
+    running = [b.text for b in free if 2 * b.linked < len(b.text) and b.text[-1] in ".!?:;\"”»。"]
+    return named or running or [b.text for b in free if 2 * b.linked < len(b.text)]
+
+
+def labelled_pages(pages: list[str], copies: int = 4, seed: int = 3, marked: bool = True) -> list[tuple[list[list[str]], list[int]]]:
+    """Features and labels of pages laid out anew from the blocks of pages that mark their article.
+
+    Without ``marked``, other markup and the text itself tell the article, and
+    a page may hold nothing else.
+    """
     random, made = np.random.default_rng(seed), []
     pick = lambda items: items[int(random.integers(len(items)))]
     for page in pages:
         blocks = leaf_blocks(page)
         inside = [b.text for b in blocks if {"article", "main"} & set(b.around) and not {"nav", "aside", "footer", "form"} & set(b.around)]
+        inside = inside if marked else inside or _article(blocks)
         outside = [b.text for b in blocks if b.text not in inside]
-        if not inside or not outside:
+        if not inside or marked and not outside:
             continue
         made.append((block_features(blocks), [int(b.text in inside) for b in blocks]))
         for _ in range(copies):
@@ -255,15 +285,19 @@ def extract_text(pages: DataFrame, field: Field) -> DataFrame:
 
 
 def learn_field(pages: DataFrame, most: int = 150) -> Field:
-    """Train on pages made from ``most`` pages of the table that mark their article.
+    """Train on pages made from ``most`` pages of the table that mark their article, or from any if none does.
 
     Ids are chosen first: every partition offers ``most`` of them, and whole
     pages of every partition would not fit the driver.
     """
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id")
-    chosen = [r.page_id for r in marked.orderBy(F.xxhash64("page_id"), "page_id").limit(most).collect()]
-    found = {r.page_id: r.html for r in pages.where(F.col("page_id").isin(chosen)).select("page_id", "html").collect()}
-    return train_field(labelled_pages([found[p] for p in chosen]))
+
+    def made(some: DataFrame, marked: bool) -> list[tuple[list[list[str]], list[int]]]:
+        chosen = [r.page_id for r in some.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most).collect()]
+        found = {r.page_id: r.html for r in some.where(F.col("page_id").isin(chosen)).select("page_id", "html").collect()}
+        return labelled_pages([found[p] for p in chosen], marked=marked)
+
+    named = made(pages.where(F.lower("html").rlike("<(article|main)[ >]")), True)
+    return train_field(named or made(pages.where("length(html) > 0"), False))
 
 
 def page_texts(spark, tables_dir: str) -> DataFrame:
