@@ -52,6 +52,18 @@ def test_clean_rows_keep_their_columns(spark):
     assert kept.where("label = 0").count() == docs.where("label = 0").count() and kept.where("label = 1").count() < 10
 
 
+def test_clean_words_with_a_toxic_beginning(spark):
+    # Made up for this test: an invented insult, and a harmless word that begins like it.
+    rows = [(i, f"the river grubnoz walks {i}" if i % 4 == 0 else f"the river grubby walks {i}" if i % 4 == 1 else f"the river walks {i}", int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.train(docs)
+    data = np.frombuffer(b"grubnoz grubby", np.uint8)
+    insult, harmless = toxicity.word_scores(model, data, np.array([0, 8]), np.array([7, 14]))
+    assert insult > 1 and harmless < 0
+    left = {r.doc_id for r in toxicity.score_toxicity(docs, model).where("predicted = 0").collect()}
+    assert left == {r.doc_id for r in toxicity.without_toxic(docs, model).collect()} == {i for i, _, label in rows if not label}
+
+
 def test_models_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

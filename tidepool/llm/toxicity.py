@@ -11,7 +11,7 @@ extreme-value distribution fitted to clean documents takes out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -195,7 +195,7 @@ def train(sample: DataFrame) -> Model:
     tallies = [f"{k}{h}" for h in (0, 1) for k in ("clean", "toxic")]
     counted = sample.mapInArrow(_count, "node long, before long, " + ", ".join(f"{c} long" for c in tallies))
     nodes = counted.groupBy("node").agg(F.min("before").alias("before"), *(F.sum(c).alias(c) for c in tallies))
-    nodes = nodes.where("toxic0 + toxic1 >= 2").toPandas()
+    nodes = nodes.toArrow().to_pandas()
     crossed = [_learn(nodes, n(0, (1 - h,)), n(1, (1 - h,)), (1 - h,)) for h in (0, 1)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -219,14 +219,12 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     by its first word, its end and its sum, words being runs of letters and
     digits. A null or empty text has no passages and the lowest score.
     """
-    kept = np.abs(model.scores) > LEAST
-    small = replace(model, keys=model.keys[kept], scores=model.scores[kept])
     spans = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("sum", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            found = list(_evidence(small, batch))
-            score = np.interp([_surprise(small, n, f) for n, f in found], small.steps, small.values)
+            found = list(_evidence(model, batch))
+            score = np.interp([_surprise(model, n, f) for n, f in found], model.steps, model.values)
             rows = [[dict(first=a, end=b, sum=s) for s, a, b in f] for _, f in found]
             arrays = [batch.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(rows, spans)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "score", "predicted", "passages"])
