@@ -95,6 +95,17 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_no_group_holds_all_queries_of_a_leaf(spark):
+    placed = spark.range(1000).select(F.col("id").alias("vec_id"), F.when(F.col("id") < 900, 1).otherwise(F.col("id") % 5 + 2).alias("leaf"))
+    asked = spark.range(600).select(F.col("id").alias("query_id"), F.when(F.col("id") < 500, 1).otherwise(2).alias("leaf"))
+    rows, queries = neighbours.chunked(placed, asked, 100, 50)
+    group = ["leaf", "chunk", "part"]
+    assert rows.groupBy(*group).count().agg(F.max("count")).first()[0] < 200
+    assert queries.groupBy(*group).count().agg(F.max("count")).first()[0] < 100
+    met, pairs = rows.join(queries, group).select("vec_id", "query_id"), placed.join(asked, "leaf").select("vec_id", "query_id")
+    assert met.count() == pairs.count() and met.exceptAll(pairs).isEmpty()
+
+
 def test_word_counts_are_exact_and_context_helps(spark):
     random.seed(5)
     follow = {w: random.sample("abcdefghijklmnop", 2) for w in "abcdefghijklmnop"}

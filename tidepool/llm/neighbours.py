@@ -27,6 +27,7 @@ PROBES = 200
 BRANCHES = 12
 LEAF_ROWS = 400
 CHUNK_ROWS = 20_000
+CHUNK_QUERIES = 5_000
 RECALL = 0.97
 FOUND = "query_id long, vec_id long, score double"
 
@@ -125,6 +126,23 @@ def _nearest_rows(frame: DataFrame, k: int) -> DataFrame:
     return frame.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def chunked(placed: DataFrame, asked: DataFrame, rows: int = CHUNK_ROWS, queries: int = CHUNK_QUERIES) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows and the queries of each leaf over groups of about ``rows`` and ``queries`` of them.
+
+    ``placed`` has vec_id and leaf, ``asked`` query_id and leaf. Both get the
+    columns chunk and part: every chunk of a leaf's rows meets every part of its
+    queries in one group. Leaves that no query visits are left out.
+    """
+    held = placed.groupBy("leaf").agg(F.ceil(F.count("*") / rows).alias("chunks"))
+    wanted = asked.groupBy("leaf").agg(F.ceil(F.count("*") / queries).alias("parts"))
+    leaves = stored(held.join(wanted, "leaf"), "chunks")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
+    left = placed.join(leaves, "leaf").withColumn("chunk", own("vec_id", "chunks")).withColumn("part", each("parts"))
+    right = asked.join(leaves, "leaf").withColumn("part", own("query_id", "parts")).withColumn("chunk", each("chunks"))
+    return left.drop("chunks", "parts"), right.drop("chunks", "parts")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest other vectors of each row for which ``queries`` holds.
 
@@ -164,23 +182,22 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     probes = alone.orderBy(F.xxhash64("query_id")).limit(PROBES).toPandas()
     visits = _calibrated_visits(placed, tree, probes, k, recall)
 
-    chunks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))
-    dealt = placed.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks"))).drop("chunks")
-
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.assign(leaf=[tree.visits(q, visits) for q in _matrix(frame.embedding)])
+                yield frame[["query_id"]].assign(leaf=[tree.visits(q, visits) for q in _matrix(frame.embedding)])
 
-    asked = alone.mapInPandas(walk, "embedding array<double>, query_id long, leaf array<long>").withColumn("leaf", F.explode("leaf"))
-    asked = asked.join(chunks, "leaf").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks")
+    walked = stored(alone.mapInPandas(walk, "query_id long, leaf array<long>"), "visits")
+    dealt, asked = chunked(placed, walked.select("query_id", F.explode("leaf").alias("leaf")))
+    asked = asked.join(alone, "query_id")
 
     def search(block: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
         if block.empty or asks.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return _best(asks.query_id.to_numpy(), _matrix(asks.embedding), block.vec_id.to_numpy(), _matrix(block.embedding), k + 1)
 
-    found = dealt.groupBy("leaf", "chunk").cogroup(asked.groupBy("leaf", "chunk")).applyInPandas(search, FOUND)
+    group = ["leaf", "chunk", "part"]
+    found = dealt.groupBy(*group).cogroup(asked.groupBy(*group)).applyInPandas(search, FOUND)
     nearest = _nearest_rows(found, k + 1).drop("rank")
     members = asking.join(alone, "embedding").select("query_id", F.col("vec_id").alias("asker"))
     each = members.join(nearest, "query_id").where("asker != vec_id").select(F.col("asker").alias("query_id"), "vec_id", "score")
