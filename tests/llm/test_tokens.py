@@ -86,6 +86,16 @@ def test_configurations_hold_the_histogram():
     assert sum(t for _, t in plan) <= sum(t for _, t in packing.best_fit(counts, 128))
 
 
+def test_few_pieces_are_packed_by_configurations_too():
+    random_ = np.random.default_rng(37)
+    counts = np.zeros(101, int)
+    lengths = random_.choice(np.arange(15, 60), 5, replace=False)
+    counts[lengths] = random_.integers(50, 400, 5)
+    plan = packing.configurations(counts, 100)
+    assert all(sum(t * chosen.get(n, 0) for chosen, t in plan) == counts[n] for n in range(101))
+    assert sum(t for _, t in plan) < 0.97 * sum(t for _, t in packing.best_fit(counts, 100))
+
+
 def test_sources_reach_their_targets(spark):
     rows = [(i, "w " * (1 + i % 50), s) for i, s in enumerate(["b"] * 900 + ["a"] * 300 + [None] * 20 + ["c"] * 2)]
     rows += [(5000, None, "a"), (5001, "", "empty")]

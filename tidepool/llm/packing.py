@@ -88,7 +88,7 @@ def cover(counts: np.ndarray, size: int, steps: int = 200, rate: float = 0.5) ->
     covered, used = np.zeros(size + 1), {}
     some = counts > 0
     for _ in range(steps):
-        chosen = dearest(np.where(some, price, 0), counts, size)
+        chosen = dearest(np.where(some, price / price[some].max(), 0), counts, size)
         take = min(counts[length] / n for length, n in chosen.items())
         key = tuple(sorted(chosen.items()))
         used[key] = used.get(key, 0.0) + take
@@ -127,14 +127,16 @@ def configurations(counts: np.ndarray, size: int) -> list[tuple[dict[int, int],
     """Whole numbers of configurations that hold exactly ``counts`` pieces of each length.
 
     Of the fractional solution, whole copies of configurations that leave next
-    to no room are taken. What rounding leaves is solved again while that still
-    places much, then put where it fits best.
+    to no room are taken. What rounding leaves is solved again while it is many
+    pieces and that still places much, then put where it fits best.
     """
     left, plan = counts.astype(np.int64).copy(), []
     if left[size]:
         plan.append(({size: 1}, int(left[size])))
         left[size] = 0
-    while (before := int(left.sum())) > LAST_PIECES:
+    solved = False
+    while (before := int(left.sum())) > (LAST_PIECES if solved else 0):
+        solved = True
         for chosen, amount in cover(left, size):
             times = min([int(amount), *(int(left[length]) // n for length, n in chosen.items())])
             if times > 0 and sum(length * n for length, n in chosen.items()) >= size - size // 500:
