@@ -21,7 +21,26 @@ def test_inferred_partitions_are_read(spark, lh, scratch_dir):
 def test_mixed_folder_is_read_whole(spark, lh, scratch_dir):
     spark.range(2).write.parquet(f"{scratch_dir}/load_date=2026-01-02")
     spark.range(3).write.parquet(f"{scratch_dir}/2026/01/03")
-    assert lh.attach_shortcut(f"mixed_{run_tag()}", scratch_dir).count() == 5
+    rows = lh.attach_shortcut(f"mixed_{run_tag()}", scratch_dir).groupBy("load_date").count()
+    assert {tuple(r) for r in rows.collect()} == {("2026-01-02", 2), (None, 3)}
+
+
+def test_mixed_folder_gives_values_of_its_levels(spark, lh, scratch_dir):
+    values = ["a/b", " eu-west", "Zürich", "50%", "1+1", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, region string")
+    rows.write.partitionBy("region").parquet(f"{scratch_dir}/load_date=2026-01-02")
+    rows.selectExpr("id + 100 AS id", "region").write.parquet(f"{scratch_dir}/2026/01/03")
+    name = f"mixed_{run_tag()}"
+    got = lh.attach_shortcut(name, scratch_dir, schema="id long, region string, load_date date")
+    day = dt.date(2026, 1, 2)
+    want = {(i, v, day) for i, v in enumerate(values)} | {(i + 100, v, None) for i, v in enumerate(values)}
+    assert {tuple(r) for r in got.collect()} == want
+    with pytest.raises(LakehouseError):
+        lh.write_table(rows, name, mode="append")
+    rows.where("id = 0").write.parquet(f"{scratch_dir}/2026/01/04")
+    assert lh.refresh_shortcut(name).count() == 13
+    lh.drop_shortcut(name)
+    assert lh.table_type(name) is None
 
 
 def test_replacing_partitions_needs_partitions(spark, lh):

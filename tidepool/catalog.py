@@ -19,12 +19,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidepool.functions.records import path_only
+from tidepool.functions.records import path_dir, relative_path
 from tidepool.runtime import run_tag
 
 NAME_PART = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -33,6 +35,8 @@ NAME_PART = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 SHORTCUT_FORMATS = ("parquet", "orc", "csv", "json")
 # Formats that carry no schema of their own and so need one declared.
 TEXT_FORMATS = ("csv", "json")
+# What the table of files behind a shortcut to a folder of mixed layouts is called.
+FILES_SUFFIX = "__files"
 WRITE_MODES = ("error", "errorifexists", "ignore", "append", "overwrite")
 
 
@@ -113,7 +117,8 @@ class Lakehouse:
         qualified = self.qualify(name)
         if not self.spark.catalog.tableExists(qualified):
             return None
-        return self.spark.catalog.getTable(qualified).tableType
+        kind = self.spark.catalog.getTable(qualified).tableType
+        return "EXTERNAL" if kind == "VIEW" and self._reads_mixed_folder(qualified) else kind
 
     def is_shortcut(self, name: str) -> bool:
         return self.table_type(name) == "EXTERNAL"
@@ -184,10 +189,11 @@ class Lakehouse:
                 )
             df.select(*columns).write.insertInto(qualified, overwrite=False)
             return
-        writer = df.write.format("parquet").mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(qualified)
+        self._store_whole(df, qualified, mode, partition_by)
+
+    def _store_whole(self, df: DataFrame, qualified: str, mode: str, partition_by: Sequence[str]) -> None:
+        """Create a table from ``df``, or replace all of it."""
+        df.write.format("parquet").mode(mode).partitionBy(*partition_by).saveAsTable(qualified)
 
     def create_table(self, like: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of ``like`` unless it exists.
@@ -234,7 +240,8 @@ class Lakehouse:
         names ``key=value`` folder levels; without it Spark infers them. The
         partitions are recovered before the scan is returned. ``recursive``
         reads files in nested folders that are not partitions (for example
-        ``yyyy/MM/dd``); a folder that mixes both is read that way by itself.
+        ``yyyy/MM/dd``); a folder that mixes both is read that way by itself, and
+        its files take the values of the ``key=value`` levels above them.
         Reader options such as ``header``, ``sep`` or a file-system setting
         like ``fs.s3a.endpoint`` are stored with the table.
         """
@@ -255,47 +262,84 @@ class Lakehouse:
                 raise TableExistsError(
                     f"{qualified} is a {kind.lower()} table, not a shortcut; it cannot be replaced"
                 )
-            self.spark.sql(f"DROP TABLE {qualified}")
+            self._forget(qualified)
         self.ensure_schema(schema_name)
         opts = dict(options or {})
-        if recursive:
-            opts["recursiveFileLookup"] = "true"
-        if not partition_by and not recursive and self._needs_recursion(uri):
+        mixed_keys = None if partition_by or recursive else self._mixed_keys(uri)
+        if recursive or mixed_keys is not None:
             opts["recursiveFileLookup"] = "true"
-        columns = f"({_schema_ddl(schema)})" if schema is not None else ""
-        parts = [f"CREATE TABLE {qualified} {columns} USING {fmt}"]
+        if mixed_keys:
+            self._create_external(qualified + FILES_SUFFIX, uri, fmt, schema, opts)
+            self._create_folder_view(qualified, uri, mixed_keys)
+        else:
+            self._create_external(qualified, uri, fmt, schema, opts, partition_by)
+        return self.spark.table(qualified)
+
+    def _create_external(
+        self, qualified: str, uri: str, fmt: str, schema: StructType | str | None, options: Mapping[str, str],
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Register the files under ``uri`` as an external table, with the partitions they have."""
+        parts = [f"CREATE TABLE {qualified}", f"({_schema_ddl(schema)})" if schema is not None else "", f"USING {fmt}"]
         if partition_by:
             parts.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")")
-        if opts:
-            parts.append(
-                "OPTIONS ("
-                + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in opts.items())
-                + ")"
-            )
+        if options:
+            parts.append("OPTIONS (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in options.items()) + ")")
         parts.append(f"LOCATION {_sql_string(uri)}")
         self.spark.sql(" ".join(parts))
         if self._partition_columns(qualified):
             self.spark.catalog.recoverPartitions(qualified)
-        return self.spark.table(qualified)
 
-    def _needs_recursion(self, uri: str) -> bool:
-        """Whether data files lie in nested folders that are not all partitions of the same keys."""
+    def _create_folder_view(self, qualified: str, uri: str, keys: Sequence[str]) -> None:
+        """Read a folder of mixed layouts with the values that ``key=value`` levels give each file.
+
+        A file below such a level takes the value from there, as in a partitioned
+        folder; any other keeps what it stores, or null.
+        """
+        fields = {f.name.lower(): f for f in self.spark.table(qualified + FILES_SUFFIX).schema.fields}
+        columns = {name: f"`{f.name}`" for name, f in fields.items()}
+        decoded = lambda text: f"try_url_decode(replace({text}, '+', '%2B'))"
+        for key in keys:
+            field = fields.get(key.lower())
+            level = f"regexp_extract(_metadata.file_path, {_sql_string(f'/{re.escape(quote(key))}=([^/]*)/')}, 1)"
+            # The path of a file is escaped, and so are the values in it.
+            value = f"coalesce({decoded(decoded(level))}, {decoded(level)})"
+            given = f"contains(_metadata.file_path, {_sql_string(f'/{quote(key)}=')})"
+            columns[key.lower()] = (
+                f"CASE WHEN {level} IN ('', '__HIVE_DEFAULT_PARTITION__') AND {given} THEN NULL WHEN {given} "
+                f"THEN TRY_CAST({value} AS {field.dataType.simpleString() if field else 'string'}) "
+                f"ELSE {f'`{field.name}`' if field else 'NULL'} END AS `{field.name if field else key}`"
+            )
+        self.spark.sql(f"CREATE VIEW {qualified} AS SELECT {', '.join(columns.values())} FROM {qualified}{FILES_SUFFIX}")
+
+    def _reads_mixed_folder(self, qualified: str) -> bool:
+        return self.spark.catalog.tableExists(qualified + FILES_SUFFIX)
+
+    def _mixed_keys(self, uri: str) -> list[str] | None:
+        """The keys of ``key=value`` levels in a folder that plain partitions can't describe; None when they can.
+
+        Such a folder has nested levels that are no partitions, or files with other keys beside them.
+        """
         try:
-            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri).inputFiles()
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(uri)
+            levels = F.split(path_dir(relative_path(F.col("path"), uri)), "/")
+            keys = F.transform(levels, lambda level: F.when(level.contains("="), F.substring_index(level, "=", 1)).otherwise(""))
+            layouts = [tuple(row[0]) for row in files.select(keys).distinct().collect() if row[0] is not None]
         except AnalysisException:  # nothing has landed there yet
-            return False
-        layouts = set()
-        for file in files:
-            levels = path_only(file).removeprefix(path_only(uri).rstrip("/")).strip("/").split("/")[:-1]
-            layouts.add(tuple(level.partition("=")[0] if "=" in level else None for level in levels))
-        return len(layouts) > 1 or any(None in keys for keys in layouts)
+            return None
+        layouts = [() if keys == ("",) else keys for keys in layouts]
+        if len(layouts) < 2 and not any("" in keys for keys in layouts):
+            return None
+        return sorted({key for keys in layouts for key in keys if key})
 
     def refresh_shortcut(self, name: str) -> DataFrame:
         """Pick up files and partitions that landed since the shortcut was attached."""
         qualified = self.qualify(name)
         if not self.is_shortcut(name):
             raise LakehouseError(f"{qualified} is not a shortcut")
-        if self._partition_columns(qualified):
+        if self._reads_mixed_folder(qualified):
+            self.spark.catalog.refreshTable(qualified + FILES_SUFFIX)
+        elif self._partition_columns(qualified):
             self.spark.catalog.recoverPartitions(qualified)
         self.spark.catalog.refreshTable(qualified)
         return self.spark.table(qualified)
@@ -308,7 +352,15 @@ class Lakehouse:
             return
         if kind != "EXTERNAL":
             raise LakehouseError(f"{qualified} is a {kind.lower()} table, not a shortcut")
-        self.spark.sql(f"DROP TABLE {qualified}")
+        self._forget(qualified)
+
+    def _forget(self, qualified: str) -> None:
+        """Take an external table out of the session; its files stay."""
+        if self._reads_mixed_folder(qualified):
+            self.spark.sql(f"DROP VIEW {qualified}")
+            self.spark.sql(f"DROP TABLE {qualified}{FILES_SUFFIX}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
 
     def _partition_columns(self, qualified: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(qualified) if c.isPartition]
