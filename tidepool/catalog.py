@@ -73,7 +73,8 @@ def split_name(name: str, default_schema: str) -> tuple[str, str]:
     return parts[0].lower(), parts[1].lower()
 
 
-def _sql_string(value: str) -> str:
+def sql_string(value: object) -> str:
+    """A value as a string literal of Spark SQL."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -109,7 +110,7 @@ class Lakehouse:
         if not self.spark.catalog.databaseExists(schema):
             location = f"{self.root}/{schema}.db"
             self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_sql_string(location)}"
+                f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {sql_string(location)}"
             )
 
     def table_type(self, name: str) -> str | None:
@@ -284,8 +285,8 @@ class Lakehouse:
         if partition_by:
             parts.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")")
         if options:
-            parts.append("OPTIONS (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in options.items()) + ")")
-        parts.append(f"LOCATION {_sql_string(uri)}")
+            parts.append("OPTIONS (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in options.items()) + ")")
+        parts.append(f"LOCATION {sql_string(uri)}")
         self.spark.sql(" ".join(parts))
         if self._partition_columns(qualified):
             self.spark.catalog.recoverPartitions(qualified)
@@ -301,10 +302,10 @@ class Lakehouse:
         decoded = lambda text: f"try_url_decode(replace({text}, '+', '%2B'))"
         for key in keys:
             field = fields.get(key.lower())
-            level = f"regexp_extract(_metadata.file_path, {_sql_string(f'/{re.escape(quote(key))}=([^/]*)/')}, 1)"
+            level = f"regexp_extract(_metadata.file_path, {sql_string(f'/{re.escape(quote(key))}=([^/]*)/')}, 1)"
             # The path of a file is escaped, and so are the values in it.
             value = f"coalesce({decoded(decoded(level))}, {decoded(level)})"
-            given = f"contains(_metadata.file_path, {_sql_string(f'/{quote(key)}=')})"
+            given = f"contains(_metadata.file_path, {sql_string(f'/{quote(key)}=')})"
             columns[key.lower()] = (
                 f"CASE WHEN {level} IN ('', '__HIVE_DEFAULT_PARTITION__') AND {given} THEN NULL WHEN {given} "
                 f"THEN TRY_CAST({value} AS {field.dataType.simpleString() if field else 'string'}) "
@@ -354,6 +355,12 @@ class Lakehouse:
             raise LakehouseError(f"{qualified} is a {kind.lower()} table, not a shortcut")
         self._forget(qualified)
 
+    def drop_table(self, name: str) -> None:
+        """Drop a stored table and its files."""
+        if self.table_type(name) != "MANAGED":
+            raise LakehouseError(f"{self.qualify(name)} is not a stored table")
+        self.spark.sql(f"DROP TABLE {self.qualify(name)}")
+
     def _forget(self, qualified: str) -> None:
         """Take an external table out of the session; its files stay."""
         if self._reads_mixed_folder(qualified):

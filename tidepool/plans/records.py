@@ -9,6 +9,7 @@ Stored tables get a run-unique name, so jobs sharing a session never collide.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from tidepool.catalog import Lakehouse
 from tidepool.functions.records import RECORD_COLUMNS, STATE_COLUMNS
 from tidepool.operators import changes as ops
 from tidepool.operators import listings
-from tidepool.operators.merge import StateTable
+from tidepool.operators.erasure import erase_keys
+from tidepool.operators.merge import BUCKET, StateTable
 from tidepool.runtime import run_tag, storage_root
 from tidepool.sources.tables import read_input
 
@@ -137,6 +139,17 @@ FROM change_records
 """
 
 
+ERASE_DELETED_ENTITIES_SQL = f"""
+WITH v AS (SELECT entity_key, upper(trim(op)) AS op, event_ts, seq FROM change_records WHERE {_VALID}),
+r AS (SELECT *, rank() OVER (PARTITION BY entity_key ORDER BY event_ts DESC, seq DESC) AS nth FROM v)
+SELECT file_id, entity_key, op, event_ts, seq, region, amount, qty, tags, attrs, note
+FROM change_records
+WHERE entity_key IS NULL OR entity_key NOT IN (SELECT entity_key FROM r WHERE nth = 1 AND op = 'D')
+"""
+
+
+#: Rows that a bucket of a table stored by entity holds on average.
+ROWS_PER_BUCKET = 2_000_000
 #: What a change carries besides its entity and its place in time.
 PAYLOAD = [c for c in STATE_COLUMNS if c not in ("entity_key", "event_ts", "seq")]
 
@@ -242,6 +255,22 @@ def monthly_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def erase_deleted_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all change records by entity, then erase every record of the entities that are deleted by now.
+
+    An entity's records share a bucket, so an erasure rewrites as few buckets as
+    there are entities to erase, and their number grows with the table.
+    """
+    lh = open_lakehouse(spark)
+    records = read_input(spark, tables_dir, "change_records").select("file_id", *RECORD_COLUMNS)
+    buckets = max(8, math.ceil(records.count() / ROWS_PER_BUCKET))
+    name = f"changes_by_entity_{run_tag()}"
+    bucketed = records.withColumn(BUCKET, ops.key_bucket("entity_key", buckets))
+    lh.write_table(bucketed.hint("rebalance", BUCKET), name, partition_by=[BUCKET])
+    erase_keys(lh, name, ops.deleted_entities(lh.read_table(name)))
+    return lh.read_table(name).select(*records.columns)
+
+
 def entity_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entity's version intervals, stored as a history table."""
     records = read_input(spark, tables_dir, "change_records")
