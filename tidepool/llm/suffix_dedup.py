@@ -38,18 +38,26 @@ BLOCK = 1 << 15
 COMMON_GRAM = 20_000
 SHIFT = np.uint64(0x9E3779B97F4A7C15)
 BYTES = mix(np.arange(1, 257, dtype=np.uint64) * SHIFT)
-CHUNK = "doc_ids binary, ends binary, text binary"
+CHUNK = "doc_ids binary, ends binary, size long, text binary"
 RUNS = "bucket long, chunk long, shared binary, length binary, right binary, doc_id binary, start binary, rest binary, settled binary"
 
 
+def _squeeze(data: bytes) -> bytes:
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unsqueeze(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, codec="zstd", asbytes=True)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for every few megabytes of documents."""
     held, size = [], 0
 
     def row() -> pa.RecordBatch:
         ends = np.cumsum(np.concatenate([lengths for _, lengths, _ in held]))
-        parts = [b"".join(ids for ids, _, _ in held), ends.tobytes(), b"".join(text for _, _, text in held)]
-        return pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], ["doc_ids", "ends", "text"])
+        parts = [b"".join(ids for ids, _, _ in held), ends.tobytes(), size, _squeeze(b"".join(text for _, _, text in held))]
+        return pa.RecordBatch.from_arrays([pa.array([p]) for p in parts], ["doc_ids", "ends", "size", "text"])
 
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
@@ -145,8 +153,9 @@ def _grams(buckets: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, ends, text in zip(*(batch.column(c).to_pylist() for c in ("chunk", "ends", "text"))):
-                grams = held_strings(np.frombuffer(text, np.uint8), np.frombuffer(ends, np.int64))[3]
+            for row in batch.to_pylist():
+                text, chunk = np.frombuffer(_unsqueeze(row["text"], row["size"]), np.uint8), row["chunk"]
+                grams = held_strings(text, np.frombuffer(row["ends"], np.int64))[3]
                 codes, times = np.unique(_codes(grams, buckets), return_counts=True)
                 prints, times = codes.astype(np.uint32), np.minimum(times, 255).astype(np.uint8)
                 rows = [(b, chunk, prints[at].tobytes(), times[at].tobytes()) for b, at in _split(codes >> np.uint64(32))]
@@ -211,7 +220,7 @@ def _runs(buckets: int):
 
 
 def _chunk_runs(row: dict, buckets: int) -> Iterator[tuple]:
-    text, ends = row["text"], np.frombuffer(row["ends"], np.int64)
+    text, ends = _unsqueeze(row["text"], row["size"]), np.frombuffer(row["ends"], np.int64)
     again = np.frombuffer(b"".join(row["codes"]), np.uint64)
     common = np.frombuffer(b"".join(row["common"]), bool)
     order = np.argsort(again)
@@ -245,7 +254,7 @@ def _chunk_runs(row: dict, buckets: int) -> Iterator[tuple]:
                 least = (suffix, right, doc_id)
             before = suffix
         types = (np.uint8, np.uint8, np.uint8, np.int64, np.int32)
-        yield bucket, *(np.array(c, t).tobytes() for c, t in zip(zip(*sent), types)), b"".join(rest), np.array(settled, np.int32).tobytes()
+        yield bucket, *(np.array(c, t).tobytes() for c, t in zip(zip(*sent), types)), _squeeze(b"".join(rest)), np.array(settled, np.int32).tobytes()
 
 
 def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, int]]:
@@ -296,6 +305,7 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
 
 def _decode(shared: bytes, length: bytes, rest: bytes) -> list[bytes]:
     strings, before, at = [], b"", 0
+    rest = _unsqueeze(rest, sum(length) - sum(shared))
     for known, size in zip(shared, length):
         before = before[:known] + rest[at : at + size - known]
         at += size - known
@@ -361,7 +371,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.flatnonzero(np.concatenate([[True], (low[1:] > high[:-1]) | (np.diff(doc) > 0)])) if len(low) else np.zeros(0, np.int64)
             low, high, doc = low[new], high[np.append(new, len(low))[1:] - 1], doc[new]
             first = np.searchsorted(doc, np.arange(len(ends) + 1))
-            text, kept, removed = row["text"], [], np.zeros(len(ends), np.int64)
+            text, kept, removed = _unsqueeze(row["text"], row["size"]), [], np.zeros(len(ends), np.int64)
             np.add.at(removed, doc, high - low)
             begins = np.concatenate([[0], ends[:-1]])
             for i, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
@@ -389,12 +399,12 @@ def without_repeats(docs: DataFrame, common: int = COMMON_GRAM) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), F.col("text").cast("string").alias("text")
     )
     chunks = stored(docs.mapInArrow(_pack, CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
-    size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = chunks.agg(F.sum("size")).first()[0] or 0
     buckets = max(partitions(docs.sparkSession), size // (16 * PART_BYTES))
     # The filter changes nothing, but with it both joins below read one shuffle of the texts.
     texts = chunks.where("chunk is not null").repartition(max(partitions(docs.sparkSession), size // PART_BYTES), "chunk")
 
-    grams = chunks.select("chunk", "ends", "text").mapInArrow(_grams(buckets), "bucket long, chunk long, prints binary, times binary")
+    grams = chunks.select("chunk", "ends", "size", "text").mapInArrow(_grams(buckets), "bucket long, chunk long, prints binary, times binary")
     again = grams.groupBy("bucket").applyInPandas(_again(common), "chunk long, codes binary, common binary")
     again = again.groupBy("chunk").agg(F.collect_list("codes").alias("codes"), F.collect_list("common").alias("common"))
     runs = texts.join(again.hint("shuffle_hash"), "chunk").mapInArrow(_runs(buckets), RUNS)
