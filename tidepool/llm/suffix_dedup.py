@@ -95,15 +95,12 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _least(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least of each ``CHOICES`` values in a row and how far in it lies, the leftmost of equal ones."""
-    at, width = np.zeros(len(values), np.uint8), 1
+    """The least of each ``CHOICES`` values in a row, without its lower 16 bits, and its place, the leftmost of equal ones."""
+    values, width = values & ~np.uint64(0xFFFF) | np.arange(len(values), dtype=np.uint64), 1
     while width < CHOICES:
         step = min(width, CHOICES - width)
-        left, right = values[:-step], values[step:]
-        first = left <= right
-        at = np.where(first, at[:-step], at[step:] + np.uint8(step))
-        values, width = np.where(first, left, right), width + step
-    return values, at
+        values, width = np.minimum(values[:-step], values[step:]), width + step
+    return values >> np.uint64(16), (values & np.uint64(0xFFFF)).astype(np.int64)
 
 
 def held_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -116,12 +113,12 @@ def held_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     begins = np.concatenate([[0], ends[:-1]])
     for low in range(0, len(data) - SHARED + 1, BLOCK):
         high = min(low + BLOCK, len(data) - SHARED + 1)
-        value, shift = _least(_gram_hashes(data[low : high + SHARED - 1]))
+        value, place = _least(_gram_hashes(data[low : high + SHARED - 1]))
         docs = slice(np.searchsorted(ends, low, "right"), np.searchsorted(begins, high))
         inside = np.clip(ends[docs], low, high) - np.clip(begins[docs], low, high)
         whole = np.flatnonzero(np.arange(low, high) + SHARED <= np.repeat(ends[docs], inside))
         if len(whole):
-            place = whole + shift[whole]
+            place = place[whole]
             edge = np.flatnonzero(np.diff(place)) + 1
             first, last = np.concatenate([[0], edge]), np.concatenate([edge, [len(place)]]) - 1
             found.append((low + whole[first], low + whole[last], low + place[first], value[whole[first]]))
@@ -190,11 +187,8 @@ def _again(common: int):
 def shared_length(a: bytes, b: bytes, known: int = 0) -> int:
     """How many bytes two strings share at their start, when the first ``known`` are known to be equal."""
     end = min(len(a), len(b))
-    while known + 8 <= end and a[known : known + 8] == b[known : known + 8]:
-        known += 8
-    while known < end and a[known] == b[known]:
-        known += 1
-    return known
+    differing = int.from_bytes(a[known:end]) ^ int.from_bytes(b[known:end])
+    return end - (differing.bit_length() + 7) // 8
 
 
 def _runs(buckets: int):
