@@ -394,7 +394,7 @@ def without_repeats(docs: DataFrame, common: int = COMMON_GRAM) -> DataFrame:
     )
     chunks = stored(docs.mapInArrow(_pack, CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     size = chunks.agg(F.sum("size")).first()[0] or 0
-    buckets = max(partitions(docs.sparkSession), size // (16 * PART_BYTES))
+    buckets = max(partitions(docs.sparkSession), size // PART_BYTES)
     # The filter changes nothing, but with it both joins below read one shuffle of the texts.
     texts = chunks.where("chunk is not null").repartition(max(partitions(docs.sparkSession), size // PART_BYTES), "chunk")
 
