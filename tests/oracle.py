@@ -72,13 +72,31 @@ def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[
     return columns, sorted(rows, key=_key)
 
 
-def diff(spark_side, sql_side, limit: int = 5) -> str | None:
-    """None when both sides hold the same columns and rows, else a short report."""
+def _doubles_last(row: tuple) -> tuple:
+    doubles = [x for x in row if isinstance(x, float)]
+    return _key(x for x in row if not isinstance(x, float)), doubles
+
+
+def _close(a: tuple, b: tuple, tolerance: float) -> bool:
+    both_double = lambda x, y: isinstance(x, float) and isinstance(y, float)
+    return all(math.isclose(x, y, rel_tol=tolerance) if both_double(x, y) else x == y for x, y in zip(a, b))
+
+
+def diff(spark_side, sql_side, limit: int = 5, tolerance: float = 0.0) -> str | None:
+    """None when both sides hold the same columns and rows, else a short report.
+
+    Sums of doubles depend on the order of addition; ``tolerance`` is the relative
+    difference that doubles may show.
+    """
     (sc, sr), (qc, qr) = spark_side, sql_side
     if sc != qc:
         return f"columns differ: spark {sc} vs sql {qc}"
     if sr == qr:
         return None
+    if tolerance and len(sr) == len(qr):
+        pairs = zip(sorted(sr, key=_doubles_last), sorted(qr, key=_doubles_last))
+        if all(_close(a, b, tolerance) for a, b in pairs):
+            return None
     from collections import Counter
 
     a, b = Counter(sr), Counter(qr)
