@@ -45,6 +45,37 @@ def test_passages_are_found_where_they_stand():
     assert [s for s, _, _ in found] == [5.0, 8.0]
 
 
+def best_runs(scores, low, high):
+    """The run of greatest sum in a stretch, then those to its left and right."""
+    sums = {(a, b): sum(scores[a:b]) for a in range(low, high) for b in range(a + 1, high + 1)}
+    if not sums or max(sums.values()) <= 0:
+        return []
+    a, b = max(sums, key=sums.get)
+    return best_runs(scores, low, a) + [(sums[a, b], a, b)] + best_runs(scores, b, high)
+
+
+def test_passages_equal_the_best_runs_of_all():
+    random.seed(4)
+    for _ in range(60):
+        scores = [random.uniform(0, 3) if random.random() < 0.5 else -0.8 for _ in range(25)]
+        at = [i for i, x in enumerate(scores) if x > 0]
+        found = toxicity.passages(at, [scores[i] for i in at], 0.8)
+        want = best_runs(scores, 0, len(scores))
+        assert [f[1:] for f in found] == [w[1:] for w in want]
+        assert [f[0] for f in found] == pytest.approx([w[0] for w in want])
+
+
+def test_passages_of_a_very_long_text():
+    n = 200_000
+    assert len(toxicity.passages(list(range(0, 20 * n, 20)), [1.0] * n, 0.35)) == n
+
+
+def test_every_page_without_a_named_article_gives_examples():
+    page = "<body><div class=x><a href=#>Home</a></div><p>The river ran over stone {}.</p><p>Leaves fell.</p></body>"
+    alone = html_text.labelled_pages([page.format(0)], marked=False)
+    assert len(html_text.labelled_pages([page.format(i) for i in range(60)], marked=False)) >= 50 * len(alone)
+
+
 def test_clean_rows_keep_their_columns(spark):
     docs = spark.createDataFrame([(r[0], r[1], r[2]) for r in documents(400, 3)], "doc_id long, text string, label int")
     kept = toxicity.without_toxic(docs, toxicity.train(docs))

@@ -5,20 +5,20 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidepool.llm import encoding, mixing, packing, token_files
 
 TEXTS = [
     None, "", " ", "a", " lead", "two  spaces", "end ", "line\n\n next \n\n last\n ", "Ünï code   x", "it's 12,5 %",
-    "<|endoftext|> plain", "tab\t \t end", "word " * 3000, "A B\r\nC",
+    "<|endoftext|> plain", "a  <|endoftext|>  b<|endoftext|>.", "End<|startoftext|>ing", "<|ENDOFTEXT|>", "x<|endoftext|><|endoftext|>", "tab\t \t end", "word " * 3000, "A B\r\nC",
 ]
 DOCS = "doc_id long, text string, length long, sequence_id string"
 
 
 def whole_ids(name, text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -114,6 +114,32 @@ def test_sources_reach_their_targets(spark):
     assert sorted(map(str, mixing.copies_by_source(docs.repartition(2)).collect())) == sorted(map(str, got))
 
 
+def test_long_documents_do_not_move_a_source_from_its_target(spark):
+    sizes = {"a": [2000] + [8] * 1000, "b": [90, 80, 70, 5, 4, 3, 3, 1, 1] * 3, "c": [*range(1, 400)], "d": [700] * 9 + [1] * 300}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, all_sizes in sizes.items() for n in all_sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2):
+        got = mixing.copies_by_source(docs, seed=seed).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+        assert len(got) == 4 and all(abs(r.taken - r.target) <= 0.02 * r.target for r in got), got
+
+
+def test_targets_equal_those_shared_out_step_by_step(spark):
+    sizes = [("a", 10, 1.0), ("b", 500, 2.0), ("c", 20, 3.0), ("d", 4000, 1.0), (None, 7, 2.0), ("e", 0, 3.0)]
+    got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long, weight double")).collect()}
+    want, free = {}, dict((s, (n, w)) for s, n, w in sizes)
+    left = sum(n for _, n, _ in sizes)
+    while free:
+        level = left / sum(w for _, w in free.values())
+        full = {s: 3.0 * n for s, (n, w) in free.items() if w * level > 3 * n}
+        if not full:
+            want |= {s: w * level for s, (_, w) in free.items()}
+            break
+        want |= full
+        left -= sum(full.values())
+        free = {s: v for s, v in free.items() if s not in full}
+    assert got == pytest.approx(want)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.copies_by_source(docs).count() == 0

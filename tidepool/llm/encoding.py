@@ -55,14 +55,16 @@ class _Words(dict):
 def _byte_level(definition: str) -> tiktoken.Encoding:
     """The vocabulary of a byte-level tokenizer file, run by ``tiktoken``; its merges rank as their ids do."""
     content = json.loads(definition)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     back = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
     ranks = {bytes(back[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, without special tokens.
+    """Encodes texts to little-endian 32-bit ids, as the ``tokenizers`` library does.
+
+    No special tokens are added; one that a text spells out gets its own id.
 
     ``cut`` says where the tokenizer always separates tokens: ``"before spaces"``
     for byte-level vocabularies whose tokens may lead with one space, ``"at
@@ -78,7 +80,6 @@ class Encoder:
             self.bytes = _byte_level(definition)
         else:
             self.tokenizer = Tokenizer.from_str(definition)
-            self.tokenizer.encode_special_tokens = True
             self.words = _Words(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
@@ -86,7 +87,7 @@ class Encoder:
         if not text:
             return b""
         if self.cut == "before spaces":
-            return array("I", self.bytes.encode_ordinary(text)).tobytes()
+            return array("I", self.bytes.encode(text, allowed_special="all")).tobytes()
         if self.cut == "at spaces":
             return b"".join(map(self.words.__getitem__, text.encode().split()))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

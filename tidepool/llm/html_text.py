@@ -253,10 +253,10 @@ def labelled_pages(pages: list[str], copies: int = 4, seed: int = 3, marked: boo
             within = [part(pick(AROUND[5:19]))] if random.random() < 0.4 else []
             cut = int(random.integers(1, len(body) + 1))
             head, tail = "".join(before), "".join(after)
-            marked = _wrap(pick(ARTICLE), [*body[:cut], *within, *body[cut:]])
+            article = _wrap(pick(ARTICLE), [*body[:cut], *within, *body[cut:]])
             sizes = [len(leaf_blocks(x)) for x in (head, "".join(body[:cut]), "".join(within), "".join(body[cut:]), tail)]
             labels = [label for label, size in zip((0, 1, 0, 1, 0), sizes) for _ in range(size)]
-            laid = leaf_blocks(f"<body>{head}{marked}{tail}</body>")
+            laid = leaf_blocks(f"<body>{head}{article}{tail}</body>")
             if len(laid) == len(labels):
                 made.append((block_features(laid), labels))
     return made

@@ -123,24 +123,30 @@ def passages(positions: list[int], scores: list[float], drift: float) -> list[tu
 
     Only words that count for toxicity are given; each word between them costs
     ``drift``. Every run is kept with the sums before and after it, and a new
-    run joins the latest earlier one that starts lower and ends lower.
+    run joins the latest earlier one that starts lower if that ends lower. Runs
+    know which one that is for them, so the search never goes back over the same
+    runs, and where none starts lower all earlier runs are final.
     """
-    runs: list[tuple[float, float, int, int]] = []
+    final: list[tuple] = []
+    runs: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, 0
     for position, score in zip(positions, scores):
         total -= drift * (position - last)
-        low, high, first = total, total + score, position
+        low, high, first, k = total, total + score, position, len(runs) - 1
         while True:
-            k = len(runs) - 1
             while k >= 0 and runs[k][0] >= low:
-                k -= 1
+                k = runs[k][4]
+            if k < 0:
+                final += runs
+                runs = []
             if k < 0 or runs[k][1] >= high:
-                runs.append((low, high, first, position + 1))
+                runs.append((low, high, first, position + 1, k))
                 break
-            low, first = runs[k][0], runs[k][2]
+            low, _, first, _, before = runs[k]
             del runs[k:]
+            k = before
         total, last = high, position + 1
-    return [(high - low, first, end) for low, high, first, end in runs]
+    return [(high - low, first, end) for low, high, first, end, _ in final + runs]
 
 
 def _evidence(model: Model, batch: pa.RecordBatch) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:
