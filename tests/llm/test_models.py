@@ -126,6 +126,13 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    table = [(0, [1.0]), (1, [2.0]), (2, [-1.0]), (20, [1.0, 1.0]), (21, [2.0, 0.0]), (40, [1.0, 2.0, 3.0])]
+    vectors = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 5)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 2.0), (0, 2, 2, -1.0), (20, 1, 21, 2.0)]
+
+
 def test_no_group_holds_all_queries_of_a_leaf(spark):
     placed = spark.range(1000).select(F.col("id").alias("vec_id"), F.when(F.col("id") < 900, 1).otherwise(F.col("id") % 5 + 2).alias("leaf"))
     asked = spark.range(600).select(F.col("id").alias("query_id"), F.when(F.col("id") < 500, 1).otherwise(2).alias("leaf"))

@@ -6,6 +6,10 @@ seen so far, and the one whose centre is nearest is opened next. How many
 leaves a query must visit is measured: for some queries all rows are compared,
 and the visits widen until the leaves hold the wanted share of the true
 neighbours.
+
+The leaves are searched in rounds, each of several times as many as before. What
+a query has found so far bounds what later leaves may still return, and leaves
+too far away to hold anything nearer are left out.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +34,8 @@ LEAF_ROWS = 400
 CHUNK_ROWS = 20_000
 CHUNK_QUERIES = 5_000
 RECALL = 0.97
+WIDER = 4
+SLACK = 1e-9
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -101,14 +108,20 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), np.float64)
 
 
-def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` nearest rows of each query, ties to the smaller id."""
+def _best(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int, bounds: np.ndarray | None = None
+) -> pd.DataFrame:
+    """The ``k`` nearest rows of each query, ties to the smaller id; only those that reach its bound, if it has one."""
+    bounds = np.full(len(queries), -np.inf) if bounds is None else np.nan_to_num(bounds, nan=-np.inf)
     found = []
     for low in range(0, len(queries), 256):
         near = queries[low : low + 256] @ rows.T
         for i, scores in enumerate(near, low):
             edge = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-            at = np.flatnonzero(scores >= edge - 1e-9 * (1 + abs(edge)))
+            edge = max(edge, bounds[i])
+            at = np.flatnonzero(scores >= edge - SLACK * (1 + abs(edge)))
+            if not len(at):
+                continue
             exact = (rows[at] * queries[i]).sum(axis=1)
             order = np.lexsort((ids[at], -exact))[:k]
             found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[at][order], "score": exact[order]}))
@@ -148,22 +161,27 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
 
     ``vectors`` has vec_id (unique) and embedding; other columns are ignored.
     Vectors that are null, all zero, or hold null or non-finite components take
-    no part, nor do those whose length is not the most common one. Of equal
-    vectors only the ``k`` + 1 of smallest id can be among the nearest, so the
-    index holds no more of them, and equal queries are searched once. Returns
-    query_id, rank from 1, vec_id and score; an empty table gives an empty
-    result.
+    no part. Vectors of different lengths have no inner product, so each length
+    has an index of its own. Returns query_id, rank from 1, vec_id and score; an
+    empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), queries.alias("asks"))
     rows = rows.where(usable(F.col("embedding")))
-    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.where(F.size("embedding") == (sizes["size"] if sizes else 0))
+    lengths = sorted(r[0] for r in rows.select(F.size("embedding")).distinct().collect())
+    if not lengths:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, [_nearest_of_length(rows.where(F.size("embedding") == n), k, recall) for n in lengths])
+
+
+def _nearest_of_length(rows: DataFrame, k: int, recall: float) -> DataFrame:
+    """The search among usable vectors of one length.
+
+    Of equal vectors only the ``k`` + 1 of smallest id can be among the nearest,
+    so the index holds no more of them, and equal queries are searched once.
+    """
     alike = Window.partitionBy("embedding").orderBy("vec_id")
     index = stored(rows.select("vec_id", "embedding", F.row_number().over(alike).alias("nth")).where(F.col("nth") <= k + 1), "vectors")
     n = index.count()
-    if not n:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-
     share = min(1.0, SAMPLE / n)
     sample = index.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < max(1, int(share * (1 << 30)))).orderBy("vec_id")
     points = _matrix((sample if share < 1 else index.orderBy("vec_id")).select("embedding").toPandas().embedding)
@@ -174,9 +192,15 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.assign(leaf=tree.leaf(_matrix(frame.embedding)))
-
-    placed = stored(index.select("vec_id", "embedding").mapInPandas(place, "vec_id long, embedding array<double>, leaf long"), "leaves")
+                vectors = _matrix(frame.embedding)
+                leaf = tree.leaf(vectors)
+                yield frame.assign(leaf=leaf, far=np.linalg.norm(vectors - tree.centres[leaf], axis=1))
+
+    placed = stored(index.select("vec_id", "embedding").mapInPandas(place, "vec_id long, embedding array<double>, leaf long, far double"), "leaves")
+    widths = placed.groupBy("leaf").agg(F.max("far").alias("far")).toPandas()  # one row for each leaf of the tree
+    radius = np.zeros(len(tree.centres))
+    radius[widths.leaf] = widths.far
+    placed = placed.drop("far")
     asking = rows.where("asks")
     alone = stored(asking.groupBy("embedding").agg(F.min("vec_id").alias("query_id")), "queries")
     probes = alone.orderBy(F.xxhash64("query_id")).limit(PROBES).toPandas()
@@ -185,23 +209,48 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame[["query_id"]].assign(leaf=[tree.visits(q, visits) for q in _matrix(frame.embedding)])
+                queries = _matrix(frame.embedding)
+                leaves = [tree.visits(q, visits) for q in queries]
+                nearest = [tree.centres[at] @ q + radius[at] * np.linalg.norm(q) for q, at in zip(queries, leaves)]
+                yield frame[["query_id"]].assign(leaf=leaves, reach=nearest)
 
-    walked = stored(alone.mapInPandas(walk, "query_id long, leaf array<long>"), "visits")
-    dealt, asked = chunked(placed, walked.select("query_id", F.explode("leaf").alias("leaf")))
-    asked = asked.join(alone, "query_id")
+    walked = stored(alone.mapInPandas(walk, "query_id long, leaf array<long>, reach array<double>"), "visits")
+    nearest = _search_in_rounds(placed, walked, alone, visits, k)
+    members = asking.join(alone, "embedding").select("query_id", F.col("vec_id").alias("asker"))
+    each = members.join(nearest, "query_id").where("asker != vec_id").select(F.col("asker").alias("query_id"), "vec_id", "score")
+    return _nearest_rows(each, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search_in_rounds(placed: DataFrame, walked: DataFrame, alone: DataFrame, visits: int, k: int) -> DataFrame:
+    """The ``k`` + 1 nearest rows in the leaves that each query visits.
+
+    ``walked`` has, per query, its leaves in the order of the walk and the
+    greatest score that a row of each can have.
+    """
 
     def search(block: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
         if block.empty or asks.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _best(asks.query_id.to_numpy(), _matrix(asks.embedding), block.vec_id.to_numpy(), _matrix(block.embedding), k + 1)
+        bounds = asks.bound.to_numpy(np.float64)
+        return _best(asks.query_id.to_numpy(), _matrix(asks.embedding), block.vec_id.to_numpy(), _matrix(block.embedding), k + 1, bounds)
 
+    found, seen, more = None, 0, 1
     group = ["leaf", "chunk", "part"]
-    found = dealt.groupBy(*group).cogroup(asked.groupBy(*group)).applyInPandas(search, FOUND)
-    nearest = _nearest_rows(found, k + 1).drop("rank")
-    members = asking.join(alone, "embedding").select("query_id", F.col("vec_id").alias("asker"))
-    each = members.join(nearest, "query_id").where("asker != vec_id").select(F.col("asker").alias("query_id"), "vec_id", "score")
-    return _nearest_rows(each, k).select("query_id", "rank", "vec_id", "score")
+    while seen < visits:
+        leaves = F.arrays_zip(F.slice("leaf", seen + 1, more).alias("leaf"), F.slice("reach", seen + 1, more).alias("reach"))
+        asked = walked.select("query_id", F.explode(leaves).alias("at")).select("query_id", "at.leaf", "at.reach")
+        if found is None:
+            asked = asked.withColumn("bound", F.lit(None).cast("double"))
+        else:
+            full = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("bound")).where(F.col("n") > k)
+            asked = asked.join(full.select("query_id", "bound"), "query_id", "left")
+            asked = asked.where(f"bound IS NULL OR reach >= bound - {SLACK} * (1 + abs(bound))")
+        dealt, asked = chunked(placed, asked.drop("reach"))
+        asked = asked.join(alone, "query_id")
+        new = dealt.groupBy(*group).cogroup(asked.groupBy(*group)).applyInPandas(search, FOUND)
+        found = stored(_nearest_rows(new if found is None else found.union(new), k + 1).drop("rank"), "found")
+        seen, more = seen + more, more * WIDER
+    return found
 
 
 def _calibrated_visits(placed: DataFrame, tree: Tree, probes: pd.DataFrame, k: int, recall: float) -> int:
