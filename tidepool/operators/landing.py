@@ -17,7 +17,8 @@ data files sit under ``key=value`` directories is partitioned by those keys
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,3 +189,28 @@ def bronze_scan(lh: Lakehouse, targets: Sequence[Target]) -> DataFrame:
     for s in scans[1:]:
         out = out.unionByName(s)
     return out
+
+
+def data_files(listing: DataFrame) -> DataFrame:
+    """Per data file of a listing: its folder's shortcut, its path there, when it was written and when it was first seen."""
+    return listing.where(~is_hidden_path("rel_path")).groupBy("shortcut_id", "rel_path").agg(
+        F.min("modified_ts").alias("modified_ts"), F.min("listed_ts").alias("first_listed_ts")
+    )
+
+
+def scan_files(lh: Lakehouse, targets: Sequence[Target], files: DataFrame) -> DataFrame:
+    """Exactly the given files (shortcut_id, rel_path) of the targets' folders, in bronze layout.
+
+    No other file is opened. Their paths go through Spark's driver, as those of
+    any scan do.
+    """
+    paths: dict[int, list[str]] = {}
+    for row in files.select("shortcut_id", "rel_path").distinct().orderBy("shortcut_id", "rel_path").collect():
+        paths.setdefault(row.shortcut_id, []).append(row.rel_path)
+    scans = []
+    for target in targets:
+        if target.shortcut_id in paths:
+            chosen = [target.location + path for path in paths[target.shortcut_id]]
+            scan = lh.spark.read.format(target.fmt).schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").load(chosen)
+            scans.append(with_lineage(scan, replace(target, partition_keys=())))
+    return reduce(DataFrame.unionByName, scans) if scans else bronze_scan(lh, [])
