@@ -26,7 +26,7 @@ from tidepool.llm import words
 from tidepool.llm.graph import components, stored
 from tidepool.sources.tables import read_input
 
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 1_000_000
 BUCKET_NGRAMS = 3_000_000
 PRODUCT_CELLS = 4_000_000
 PACKED = "block long, docs binary, sizes binary, rows binary, grams binary"
