@@ -141,10 +141,9 @@ def attach_definitions(spark: SparkSession, defs: DataFrame, kinds: Sequence[str
 
 
 def _error_text(exc: Exception) -> str:
-    """The first line of an error; for a JVM error, the Java exception's own message."""
+    """The text of an error; for a JVM error, the Java exception's own message."""
     java = getattr(exc, "java_exception", None)
-    text = str(java.toString()) if java is not None else f"{type(exc).__name__}: {exc}"
-    return (text.splitlines() or [""])[0][:300]
+    return str(java.toString()) if java is not None else f"{type(exc).__name__}: {exc}"
 
 
 def attach_remote_shortcuts(spark: SparkSession, tables_dir: str) -> DataFrame:
