@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tidepool.llm import exact_dedup, ngram_join, words
+from tidepool.llm.graph import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, component_id string, kept int"
@@ -40,7 +41,8 @@ def grams(text, n=5):
     return {tuple(found[i : i + n]) for i in range(len(found) - n + 1)} or ({tuple(found)} if found else set())
 
 
-def test_components_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("part_ngrams", [ngram_join.PART_NGRAMS, 150])
+def test_components_equal_brute_force(spark, texts, part_ngrams):
     sets = [grams(t) for t in texts]
     parent = list(range(len(sets)))
 
@@ -54,7 +56,7 @@ def test_components_equal_brute_force(spark, texts):
             a, b = sorted((root(i), root(j)))
             parent[b] = a
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], DOCS).repartition(5)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(docs, part_ngrams=part_ngrams).collect()}
     assert got == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
@@ -64,6 +66,19 @@ def test_large_group_is_linked_through_its_members():
     assert len(set(label)) == 1
 
 
+def test_large_block_is_linked_in_parts(spark):
+    """Windows over one sequence link only with their neighbours; a gap parts them, and strays share n-grams without links."""
+    spans = [(i, range(i, i + 40)) for i in range(0, 300, 3)] + [(i, range(i + 30, i + 70)) for i in range(301, 600, 3)]
+    spans += [(1000 + i, [*range(i, i + 20), *range(9000 + 50 * i, 9020 + 50 * i)]) for i in range(0, 300, 25)]
+    sets = spark.createDataFrame([(i, 40, np.array(s, np.uint64).tobytes()) for i, s in spans], "doc_id long, size long, grams binary")
+    blocks = sets.selectExpr("doc_id", "0L AS block")
+    whole, parts = (
+        {r.node: r.component for r in components(ngram_join.block_links(sets, blocks, 75, n)).collect()} for n in (10**6, 400)
+    )
+    assert whole == parts
+    assert set(whole.values()) == {0, 301}
+
+
 def test_exact_copies(spark, texts):
     groups = {}
     for i, t in enumerate(texts):
