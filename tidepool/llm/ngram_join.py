@@ -89,7 +89,7 @@ def _deal(block: int, docs: np.ndarray, sizes: np.ndarray, rows: np.ndarray, gra
 
     An n-gram comes with the row that holds it or, if several do, with their
     number and the mark ``REPEATED``. The rows of the latter travel with the
-    block's documents, which no bucket has to read.
+    block's documents, in the order of their n-grams, and no bucket has to read them.
     """
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
@@ -105,7 +105,7 @@ def _deal(block: int, docs: np.ndarray, sizes: np.ndarray, rows: np.ndarray, gra
         part = order[low:high]
         yield dict(bucket=int(bucket[part[0]]), block=block, docs=EMPTY, sizes=EMPTY, rows=own[part].tobytes(), grams=ranked[part].tobytes())
     about = dict(docs=docs.astype(np.int64).tobytes(), sizes=sizes.astype(np.int64).tobytes())
-    yield dict(bucket=block % buckets, block=block, **about, rows=rows[again].astype(np.uint32).tobytes(), grams=grams[again].tobytes())
+    yield dict(bucket=block % buckets, block=block, **about, rows=rows[again].astype(np.uint32).tobytes(), grams=EMPTY)
 
 
 def _deal_texts(n: int, buckets: int):
@@ -180,10 +180,9 @@ def _gather(frame: pd.DataFrame, percent: int) -> tuple[np.ndarray, ...]:
     count = np.frombuffer(EMPTY.join(body.sizes), np.int64)
     single = rows < REPEATED
     order = np.flatnonzero(~single)[np.argsort(grams[~single])]
-    again = np.frombuffer(head.grams, np.uint64)
-    again_count = count[order][np.searchsorted(grams[order], again)] if len(again) else count[:0]
+    times = (rows[order] ^ REPEATED).astype(np.int64)
     rows = np.r_[rows[single], np.frombuffer(head.rows, np.uint32)]
-    grams, count = np.r_[grams[single], again], np.r_[count[single], again_count]
+    grams, count = (np.r_[a[single], np.repeat(a[order], times)] for a in (grams, count))
     stays = 100 * np.bincount(rows, minlength=len(docs)) >= percent * sizes
     keep = stays[rows]
     number = np.cumsum(stays) - 1
