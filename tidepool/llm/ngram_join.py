@@ -95,15 +95,19 @@ def _deal(block: int, docs: np.ndarray, sizes: np.ndarray, rows: np.ndarray, gra
     ranked = grams[order]
     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(ranked) else np.zeros(0, np.int64)
     count = np.diff(np.r_[first, len(ranked)])
-    own = np.where(count > 1, count.astype(np.uint32) | REPEATED, rows[order[first]].astype(np.uint32))
     again = order[np.repeat(count > 1, count)]
-    ranked = ranked[first]
-    bucket = ((ranked >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 65536 else np.uint32)
+    # In the order of their rows, row numbers take little room once compressed.
+    times = np.zeros(len(grams), np.uint32)
+    times[order[first]] = count
+    distinct = np.flatnonzero(times)
+    own = np.where(times[distinct] > 1, times[distinct] | REPEATED, rows[distinct].astype(np.uint32))
+    held = grams[distinct]
+    bucket = ((held >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 65536 else np.uint32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True]) if len(order) else np.zeros(1, np.int64)
     for low, high in zip(cuts[:-1], cuts[1:]):
         part = order[low:high]
-        yield dict(bucket=int(bucket[part[0]]), block=block, docs=EMPTY, sizes=EMPTY, rows=own[part].tobytes(), grams=ranked[part].tobytes())
+        yield dict(bucket=int(bucket[part[0]]), block=block, docs=EMPTY, sizes=EMPTY, rows=own[part].tobytes(), grams=held[part].tobytes())
     about = dict(docs=docs.astype(np.int64).tobytes(), sizes=sizes.astype(np.int64).tobytes())
     yield dict(bucket=block % buckets, block=block, **about, rows=rows[again].astype(np.uint32).tobytes(), grams=EMPTY)
 
