@@ -144,3 +144,11 @@ def test_an_emptied_day_is_cleared(spark, lh):
     reload_days(lh, name, rows, days)
     reload_days(lh, name, rows.where("id = 2"), [days[0]])
     assert [r.id for r in lh.read_table(name).collect()] == [2]
+
+
+def test_a_reloaded_day_has_few_files(spark, lh):
+    name, day = f"days_{run_tag()}", dt.date(2026, 1, 1)
+    rows = spark.range(600).repartition(6).withColumn("load_day", F.lit(day))
+    reload_days(lh, name, rows, [day])
+    stored = lh.read_table(name)
+    assert (stored.count(), len(stored.inputFiles())) == (600, 1)
