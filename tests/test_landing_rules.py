@@ -9,6 +9,7 @@ from tidepool.catalog import LakehouseError
 from tidepool.operators import changes, listings, textfiles
 from tidepool.operators import textrecords as tr
 from tidepool.operators.compaction import compact_table, partition_files
+from tidepool.plans import landing
 from tidepool.plans.landing import IncrementalLoader, reload_days
 from tidepool.runtime import run_tag
 
@@ -152,3 +153,10 @@ def test_a_reloaded_day_has_few_files(spark, lh):
     reload_days(lh, name, rows, [day])
     stored = lh.read_table(name)
     assert (stored.count(), len(stored.inputFiles())) == (600, 1)
+
+
+def test_a_bronze_day_has_few_files(spark, monkeypatch):
+    rows = spark.range(600).repartition(6).withColumn("load_date", F.lit(dt.date(2026, 1, 1)))
+    monkeypatch.setattr(landing, "attach_and_scan", lambda *_: rows)
+    bronze = landing.ingest_shortcuts(spark, None, None, ("parquet",))
+    assert (bronze.count(), len(bronze.inputFiles())) == (600, 1)
