@@ -9,6 +9,7 @@ from tidepool.catalog import LakehouseError
 from tidepool.operators import changes, listings, textfiles
 from tidepool.operators import textrecords as tr
 from tidepool.operators.compaction import compact_table, partition_files
+from tidepool.operators.landing import Target, attach_target
 from tidepool.plans import landing
 from tidepool.plans.landing import IncrementalLoader, reload_days
 from tidepool.runtime import run_tag
@@ -44,6 +45,22 @@ def test_mixed_folder_gives_values_of_its_levels(spark, lh, scratch_dir):
     assert lh.table_type(name) is None
 
 
+@pytest.mark.parametrize("keys", [("load_date",), ()])
+def test_counting_new_files_opens_no_others(spark, lh, tmp_path, keys):
+    rows = spark.createDataFrame([("a",)] * 3, "entity_key string").coalesce(1)
+    old, new = ("load_date=2026-01-02", "load_date=2026-01-03") if keys else ("2026/01/02", "2026/01/03")
+    rows.write.parquet(f"{tmp_path}/{old}")
+    target = Target(7, f"growing_{run_tag()}", "parquet", f"file://{tmp_path}/", keys)
+    attach_target(lh, target)
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_bytes(b"made up for this test: no Parquet file")
+    rows.write.parquet(f"{tmp_path}/{new}")
+    landing.refresh_targets(lh, [target])
+    landed = [str(path.relative_to(tmp_path)) for path in (tmp_path / new).glob("*.parquet")]
+    assert landing.count_files(lh, [target], {7: landed}) == {7: 3}
+    assert landing.count_files(lh, [target], {}) == {}
+
+
 def test_replacing_partitions_needs_partitions(spark, lh):
     name = f"plain_{run_tag()}"
     lh.write_table(spark.range(5), name)
