@@ -9,7 +9,7 @@ from tidepool.catalog import LakehouseError
 from tidepool.operators import changes, listings, textfiles
 from tidepool.operators import textrecords as tr
 from tidepool.operators.compaction import compact_table, partition_files
-from tidepool.operators.landing import Target, attach_target
+from tidepool.operators.landing import Target, attach_target, scan_files
 from tidepool.plans import landing
 from tidepool.plans.landing import IncrementalLoader, reload_days
 from tidepool.runtime import run_tag
@@ -61,6 +61,24 @@ def test_counting_new_files_opens_no_others(spark, lh, tmp_path, keys):
     assert landing.count_files(lh, [target], {}) == {}
 
 
+def test_folders_side_by_side_are_one_scan(spark, lh, tmp_path):
+    day, folders = "load_date=2026-01-02", ["a/x y", "a/z", "a", "a/x y"]
+    listed = []
+    for n, folder in enumerate(folders[:2], 1):
+        spark.createDataFrame([(str(n),)] * n, "entity_key string").coalesce(1).write.parquet(f"{tmp_path}/{folder}/{day}/region=a%2Fb")
+        path = next((tmp_path / folder).rglob("*.parquet"))
+        listed.append((n, str(path.relative_to(tmp_path / folder))))
+    # The third shortcut holds the first one's folder, the fourth is the same folder again.
+    listed += [(3, f"x y/{listed[0][1]}"), (4, listed[0][1])]
+    targets = [Target(n, f"t{n}", "parquet", f"file://{tmp_path}/{folder}/") for n, folder in enumerate(folders, 1)]
+    files = spark.createDataFrame([*listed, (9, "of no target")], "shortcut_id long, rel_path string")
+    rows = scan_files(lh, targets, files)
+    got = {tuple(r) for r in rows.groupBy("shortcut_id", "rel_path", "entity_key", "region", "load_date").count().collect()}
+    assert got == {(n, path, "2" if n == 2 else "1", "a/b", dt.date(2026, 1, 2), 2 if n == 2 else 1) for n, path in listed}
+    side_by_side = scan_files(lh, targets[:2], files)
+    assert side_by_side._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_replacing_partitions_needs_partitions(spark, lh):
     name = f"plain_{run_tag()}"
     lh.write_table(spark.range(5), name)
