@@ -61,7 +61,7 @@ def test_counting_new_files_opens_no_others(spark, lh, tmp_path, keys):
     assert landing.count_files(lh, [target], {}) == {}
 
 
-def test_folders_side_by_side_are_one_scan(spark, lh, tmp_path):
+def test_folders_side_by_side_are_one_scan(spark, lh, tmp_path, capsys):
     day, folders = "load_date=2026-01-02", ["a/x y", "a/z", "a", "a/x y"]
     listed = []
     for n, folder in enumerate(folders[:2], 1):
@@ -75,8 +75,8 @@ def test_folders_side_by_side_are_one_scan(spark, lh, tmp_path):
     rows = scan_files(lh, targets, files)
     got = {tuple(r) for r in rows.groupBy("shortcut_id", "rel_path", "entity_key", "region", "load_date").count().collect()}
     assert got == {(n, path, "2" if n == 2 else "1", "a/b", dt.date(2026, 1, 2), 2 if n == 2 else 1) for n, path in listed}
-    side_by_side = scan_files(lh, targets[:2], files)
-    assert side_by_side._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    scan_files(lh, targets[:2], files).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
 
 
 def test_replacing_partitions_needs_partitions(spark, lh):
