@@ -169,6 +169,18 @@ def test_word_counts_are_exact_and_context_helps(spark):
     assert sum(got[i].score - got[i].base_score for i in range(1000, 1040)) > 40 * 60 * 0.3
 
 
+def test_every_token_teaches_the_mixing_weights(spark):
+    # Texts made up for this test; each stands in two documents and shares no word with others.
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(30))) for i in range(400)] + [(900, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    nothing = np.zeros((2, context_mixing.CONTEXTS, context_mixing.SLOTS), np.int8)
+    found = context_mixing.outcomes(docs, nothing).groupBy().sum("zeros", "ones").first()
+    assert sum(found) == (400 * 31 + 1) * context_mixing.BITS
+    # What follows each word is known only if no document stays out of the context tables.
+    got = context_mixing.score_documents(docs, *context_mixing.train(docs)).where("doc_id < 900").collect()
+    assert min(r.score - r.base_score for r in got) > 15
+
+
 def test_main_text_of_pages(spark):
     # Pages made up for this test.
     page = (

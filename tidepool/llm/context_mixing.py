@@ -4,7 +4,8 @@ A word is coded by a few bits of its hash. Each bit is predicted from several
 contexts, by counts found under a hash of the context and the bits so far. The
 predictions are mixed as log-odds, with weights chosen by the bit's position
 and by how much the longest contexts have seen, and a last table corrects the
-mix by what it has been worth so far. Words that share a code share its
+mix by what it has been worth. Weights and corrections learn from all documents,
+each predicted by what the half it is not in has shown. Words that share a code share its
 probability by their counts, which are exact: counts of common words go to
 every executor, those of rare words are looked up in the bucket that holds
 them.
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import words
@@ -31,12 +32,16 @@ from tidepool.sources.tables import read_input
 BITS = 12
 CONTEXTS = 4
 SLOTS = 1 << 20
-CHUNKS = 256
+CHUNKS = 512
 PARTITION_CHARACTERS = 1 << 26
 COMMON = 1 << 17
 BUCKET_WORDS = 2_000_000
-MIX_DOCUMENTS = 1_500
 STEP = 1 / 12
+#: Log-odds fall into levels parted by ``EDGES``; ``LEVEL_ODDS`` stand for them, ``LEVELS`` gives the level of each number of steps.
+EDGES = np.array([0.125, 0.5, 1.0, 1.6, 2.5, 4.0, 6.5])
+LEVEL_ODDS = np.array([-8.0, -5.0, -3.2, -2.0, -1.3, -0.75, -0.3, 0.0, 0.3, 0.75, 1.3, 2.0, 3.2, 5.0, 8.0, 0.0])
+_steps = np.arange(256, dtype=np.uint8).view(np.int8) * STEP
+LEVELS = (7 + np.sign(_steps) * np.searchsorted(EDGES, np.abs(_steps))).astype(np.uint16)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 END = np.uint64(0xA5A5A5A5A5A5A5A5)
 
@@ -77,27 +82,27 @@ def _slots(context: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def _count(buckets: int):
-    """Word counts by bucket, and counts of bits by chunk of the context tables; documents with ``learn`` 0 stay out of the tables."""
+    """Word counts by bucket, and counts of bits by chunk of the context tables, apart for each half of the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, one = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32), np.uint32(1)
+        seen, one = np.zeros((CONTEXTS, 2, 2 * SLOTS), np.uint32), np.uint32(1)
         keys, many = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in words.slices(batches):
             hashes, tail, counts = tokens(batch)
             own, n = np.unique(hashes, return_counts=True)
             keys, inverse = np.unique(np.r_[keys, own], return_inverse=True)
             many = np.bincount(inverse, weights=np.r_[many, n], minlength=len(keys)).astype(np.int64)
-            learn = np.repeat(np.asarray(batch.column(2)) != 0, counts)
-            code = _bits(hashes)[learn]
-            contexts = [context[learn] for context in _contexts(hashes, tail, counts)]
-            for bit in range(BITS):
-                before, value = _before(code, bit), (code >> (BITS - 1 - bit)) & 1
-                for c, context in enumerate(contexts):
-                    np.add.at(seen[c], 2 * _slots(context, before) + value, one)
+            every, side = [_bits(hashes), *_contexts(hashes, tail, counts)], np.repeat(np.asarray(batch.column(2)), counts)
+            for half in range(2):
+                code, *contexts = (value[side == half] for value in every)
+                for bit in range(BITS):
+                    before, value = _before(code, bit), (code >> (BITS - 1 - bit)) & 1
+                    for c, context in enumerate(contexts):
+                        np.add.at(seen[c, half], 2 * _slots(context, before) + value, one)
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         own = TaskContext.get().partitionId()
         rows = [(int(b), own, keys[bucket == b].tobytes(), many[bucket == b].tobytes()) for b in np.unique(bucket)]
-        for chunk, part in enumerate(np.split(seen, CHUNKS, axis=1)):
+        for chunk, part in enumerate(np.split(seen, CHUNKS, axis=2)):
             if part.any():
                 rows.append((-1 - chunk, own, b"", part.tobytes()))
         if len(keys):
@@ -113,7 +118,7 @@ def _add(kind: type):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         bucket = frame.bucket.iloc[0]
         if bucket < 0:
-            keys, many = np.zeros(0), np.zeros(CONTEXTS * 2 * SLOTS // CHUNKS)
+            keys, many = np.zeros(0), np.zeros(CONTEXTS * 4 * SLOTS // CHUNKS)
             for part in frame.counts:
                 many += np.frombuffer(part, kind)
         else:
@@ -125,11 +130,12 @@ def _add(kind: type):
 
 
 def _finish(frame: pd.DataFrame) -> pd.DataFrame:
-    """Sum the counts of one bucket or chunk; a chunk turns into log-odds in small steps."""
+    """Sum the counts of one bucket or chunk; a chunk turns into log-odds in small steps, of either half and of both."""
     total = _add(np.float64)(frame)
     if total.bucket.iloc[0] < 0:
-        seen = np.frombuffer(total.counts.iloc[0])
-        odds = np.log((seen[1::2] + 0.4) / (seen[::2] + 0.4)) / STEP
+        seen = np.frombuffer(total.counts.iloc[0]).reshape(CONTEXTS, 2, -1, 2)
+        seen = np.stack([seen[:, 0], seen[:, 1], seen.sum(axis=1)])
+        odds = np.log((seen[..., 1] + 0.4) / (seen[..., 0] + 0.4)) / STEP
         total["counts"] = [np.clip(np.round(odds), -127, 127).astype(np.int8).tobytes()]
     return total
 
@@ -153,8 +159,7 @@ class Model:
         for bit in range(BITS):
             before = _before(code, bit)
             odds = np.stack([self.tables[c][_slots(context, before)] for c, context in enumerate(contexts)]).astype(np.float32) * np.float32(STEP)
-            sure = (np.abs(odds[2]) > 1).astype(np.int8) + 2 * (np.abs(odds[3]) > 1)
-            yield bit, odds, sure, (code >> (BITS - 1 - bit)) & 1
+            yield bit, odds, _sure(odds), (code >> (BITS - 1 - bit)) & 1
 
     def log_probability(self, hashes: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log10 of each token's code given what precedes it."""
@@ -167,44 +172,78 @@ class Model:
         return total / np.log(10)
 
 
+def _sure(odds: np.ndarray) -> np.ndarray:
+    """Which weights to use: whether the last word, and the last two, tell much."""
+    return (np.abs(odds[2]) > 1).astype(np.int8) + 2 * (np.abs(odds[3]) > 1)
+
+
 def _step(mixed: np.ndarray) -> np.ndarray:
     return np.clip(np.round(mixed * 2) + 16, 0, 32).astype(np.int64)
 
 
-def _mix_online(model: Model, batches: list[pa.RecordBatch], rate: float = 0.02) -> Model:
-    """Adapt weights and corrections document by document to texts that the tables have not seen."""
-    centre = (np.arange(33) - 16) / 2
-    right = 1 / (1 + np.exp(-centre)) * 20 + np.zeros((BITS, 1))
-    seen = np.full((BITS, 33), 20.0)
-    for again in range(3):
-        for batch in batches:
-            for low in range(0, batch.num_rows, 8):
-                for bit, odds, sure, value in model.inputs(*tokens(batch.slice(low, 8))):
-                    for s in np.unique(sure):
-                        x, y = odds[:, sure == s], value[sure == s]
-                        mixed = model.weights[bit, s] @ x
-                        p = 1 / (1 + np.exp(-np.clip(mixed, -20, 20)))
-                        model.weights[bit, s] += rate * (x @ (y - p)) / np.sqrt(len(y) + 1.0) / (1 + again)
-                        if again:
-                            np.add.at(right[bit], _step(mixed), y)
-                            np.add.at(seen[bit], _step(mixed), 1)
-    p = right / seen
-    model.corrections = np.log(p) - np.log1p(-p)
-    return model
+def _halved(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"))
 
 
-def train(docs: DataFrame, mix_documents: int = MIX_DOCUMENTS) -> tuple[Model, DataFrame]:
-    """Learn from all ``docs`` (doc_id, text); returns the model and the table of exact word counts.
+def outcomes(docs: DataFrame, halves: np.ndarray) -> DataFrame:
+    """How often a bit was 0 and 1 by its position and the levels of its predictions, over all tokens of ``docs``.
 
-    About ``mix_documents`` documents stay out of the context tables and teach
-    the mixing weights instead; their words are counted like all others.
+    ``halves`` holds the context tables of either half of the documents. Each
+    document is predicted from the half it is not in, as a new text would be.
+    Returns place, zeros and ones.
     """
-    n = docs.count()
-    apart = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) < int(min(0.2, mix_documents / max(n, 1)) * (1 << 30))
+    shared = docs.sparkSession.sparkContext.broadcast(LEVELS[halves])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((BITS, 2 * 16**CONTEXTS), np.int64)
+        for batch in words.slices(batches):
+            for half, tables in enumerate(shared.value[::-1]):
+                hashes, tail, counts = tokens(batch.filter(pa.array(np.asarray(batch.column(2)) == half)))
+                if not len(hashes):
+                    continue
+                code, contexts = _bits(hashes), _contexts(hashes, tail, counts)
+                for bit in range(BITS):
+                    before, cell = _before(code, bit), np.zeros(len(code), np.uint16)
+                    for table, context in zip(tables, contexts):
+                        cell = cell * np.uint16(16) + table[_slots(context, before)]
+                    np.add.at(found[bit], 2 * cell.astype(np.int64) + ((code >> (BITS - 1 - bit)) & 1), 1)
+        found = found.reshape(-1, 2)
+        place = np.flatnonzero(found.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(found[place, 0]), pa.array(found[place, 1])], ["place", "zeros", "ones"])
+
+    counted = _halved(docs).mapInArrow(run, "place long, zeros long, ones long")
+    return counted.groupBy("place").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+
+
+def _fit(found: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mixing weights under which all outcomes are likeliest, by Newton's method, and what corrects their mix."""
+    weights, centre = np.full((BITS, 4, CONTEXTS), 0.3), (np.arange(33) - 16) / 2
+    right, seen = 1 / (1 + np.exp(-centre)) * 20 + np.zeros((BITS, 1)), np.full((BITS, 33), 20.0)
+    place, ones = found.place.to_numpy(), found.ones.to_numpy(float)
+    n, bits = found.zeros.to_numpy() + ones, place // 16**CONTEXTS
+    odds = np.stack([LEVEL_ODDS[(place >> (4 * (CONTEXTS - 1 - c))) & 15] for c in range(CONTEXTS)], axis=1)
+    sure = _sure(odds.T)
+    for bit, s in np.ndindex(BITS, 4):
+        own = (bits == bit) & (sure == s)
+        x, y, many, w = odds[own], ones[own], n[own], weights[bit, s]
+        for _ in range(20):
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -20, 20)))
+            # Ten made-up cases draw the weights to where they start.
+            slope = x.T @ (y - many * p) - 10 * (w - 0.3)
+            step = np.linalg.solve((x.T * (many * p * (1 - p))) @ x + 10 * np.eye(CONTEXTS), slope)
+            w += step / max(1.0, 2 * np.abs(step).max())
+        at = _step(x @ w)
+        np.add.at(right[bit], at, y)
+        np.add.at(seen[bit], at, many)
+    p = right / seen
+    return weights, np.log(p) - np.log1p(-p)
+
+
+def train(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """Learn from all ``docs`` (doc_id, text); returns the model and the table of exact word counts."""
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, -(-size // (6 * BUCKET_WORDS)))
-    counted = docs.select("doc_id", "text", F.when(apart, 0).otherwise(1).alias("learn"))
-    counted = counted.mapInArrow(_count(buckets), "bucket long, part long, words binary, counts binary")
+    counted = _halved(docs).mapInArrow(_count(buckets), "bucket long, part long, words binary, counts binary")
     summed = "bucket long, words binary, counts binary"
     groups = math.isqrt(size // PARTITION_CHARACTERS) + 1
     group = F.when(F.col("bucket") < 0, F.pmod("part", F.lit(groups))).otherwise(0)
@@ -236,15 +275,15 @@ def train(docs: DataFrame, mix_documents: int = MIX_DOCUMENTS) -> tuple[Model, D
 
     often = vocabulary.mapInArrow(common, "word long, n long").toPandas()
     order = np.argsort(often.word.to_numpy().view(np.uint64))
-    grids = {-1 - r.bucket: np.frombuffer(r["counts"], np.int8).reshape(CONTEXTS, -1) for r in tables.where("bucket < 0").collect()}
-    blank = np.zeros((CONTEXTS, SLOTS // CHUNKS), np.int8)
+    odds = np.zeros((3, CONTEXTS, SLOTS), np.int8)
+    for row in tables.where("bucket < 0").collect():
+        np.split(odds, CHUNKS, axis=2)[-1 - row.bucket][:] = np.frombuffer(row["counts"], np.int8).reshape(3, CONTEXTS, -1)
+    weights, corrections = _fit(outcomes(docs, odds[:2]).toPandas())
     model = Model(
-        np.concatenate([grids.get(c, blank) for c in range(CHUNKS)], axis=1), np.full((BITS, 4, CONTEXTS), 0.3),
-        np.tile((np.arange(33) - 16) / 2, (BITS, 1)), np.log10(mass),
+        odds[2].copy(), weights, corrections, np.log10(mass),
         often.word.to_numpy().view(np.uint64)[order], often.n.to_numpy()[order], n_tokens, n_words,
     )
-    texts = docs.where(apart).select("doc_id", "text").orderBy("doc_id").toArrow().combine_chunks().to_batches()
-    return _mix_online(model, texts), vocabulary
+    return model, vocabulary
 
 
 def _known(model: Model, hashes: np.ndarray) -> np.ndarray:
