@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +97,23 @@ def test_clean_words_with_a_toxic_beginning(spark):
     assert left == {r.doc_id for r in toxicity.without_toxic(docs, model).collect()} == {i for i, _, label in rows if not label}
 
 
+def test_learning_takes_little_more_memory_than_its_counts():
+    draw = np.random.default_rng(3)
+    n = 1_000_000
+    keys = draw.integers(1, 1 << 62, n)
+    nodes = pd.DataFrame({"node": keys, "before": np.where(draw.random(n) < 0.9, draw.permutation(keys), 0)})
+    for tally in ("clean0", "toxic0", "clean1", "toxic1"):
+        nodes[tally] = draw.integers(0, 9, n).astype(np.int32)
+    tracemalloc.start()
+    try:
+        model = toxicity._learn(nodes, 10_000, 500, (0, 1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.keys) == n and np.isfinite(model.scores).all()
+    assert peak < 80 * n
+
+
 def test_models_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

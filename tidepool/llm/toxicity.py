@@ -10,7 +10,7 @@ extreme-value distribution fitted to clean documents takes out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,6 +30,7 @@ PRIOR = 2.0
 DRIFT = 0.35
 LEAST = 1.0
 LIMIT = 60.0
+SLICE_NODES = 1 << 17
 #: Where the median and the 98th percentile of a standard extreme-value distribution lie.
 GUMBEL = (0.3665, 3.902)
 
@@ -84,7 +85,7 @@ def _learn(nodes: pd.DataFrame, clean: int, toxic: int, halves: tuple[int, ...])
     """Log-odds of every word and stem, each drawn to what its beginning has shown."""
     if nodes.empty:
         return Model(np.zeros(0, np.uint64), np.zeros(0))
-    c, t = (sum(nodes[f"{k}{h}"] for h in halves).to_numpy(float) for k in ("clean", "toxic"))
+    c, t = (sum(nodes[f"{k}{h}"] for h in halves).to_numpy() for k in ("clean", "toxic"))
     keys, before = (nodes[k].to_numpy().view(np.uint64) for k in ("node", "before"))
     order = np.argsort(keys)
     parent = order[np.minimum(np.searchsorted(keys[order], before), len(keys) - 1)]
@@ -96,11 +97,19 @@ def _learn(nodes: pd.DataFrame, clean: int, toxic: int, halves: tuple[int, ...])
         seen = np.maximum(t, 0) + np.maximum(c, 0)
         return (seen * share + PRIOR * prior) / (seen + PRIOR)
 
+    # In slices, so that what is worked out on the way takes little memory.
+    cuts = [slice(low, low + SLICE_NODES) for low in range(0, len(keys), SLICE_NODES)]
     prior = np.full(len(keys), 0.5)
     for _ in STEMS:  # what a beginning has shown in other words than this one
-        prior = np.where(known, drawn(prior[parent], c[parent] - c, t[parent] - t), 0.5)
-    estimate = drawn(prior, c, t)
-    scores = np.log(estimate) - np.log1p(-estimate)
+        shown = np.empty(len(keys))
+        for own in cuts:
+            up = parent[own]
+            shown[own] = np.where(known[own], drawn(prior[up], c[up] - c[own], t[up] - t[own]), 0.5)
+        prior = shown
+    scores = np.empty(len(keys))
+    for own in cuts:
+        estimate = drawn(prior[own], c[own], t[own])
+        scores[own] = np.log(estimate) - np.log1p(-estimate)
     return Model(keys[order], scores[order])
 
 
@@ -162,22 +171,22 @@ def _evidence(model: Model, batch: pa.RecordBatch) -> Iterator[tuple[int, list[t
         yield n, passages((own - (ends[i] - n)).tolist(), scores[own].tolist(), DRIFT) if len(own) else []
 
 
-def _surprise(model: Model, n: int, found: list[tuple[float, int, int]]) -> float:
+def _surprise(model: Model, n: int, sums: Iterable[float]) -> float:
     """How far a text's passages pass what chance gives in as many words, as the log of a probability."""
     chance = model.log_k + np.log(n + 1.0)
-    above = [model.decay * s - chance for s, _, _ in found] or [-LIMIT]
+    above = [model.decay * s - chance for s in sums] or [-LIMIT]
     return float(np.clip(sum(x for x in above if x > 0) or max(above), -LIMIT, LIMIT))
 
 
 def _calibrate(model: Model, texts: pd.DataFrame) -> Model:
     """Fit the extreme-value distribution to clean texts, and the share of toxic texts to the evidence."""
-    best = np.array([max((s for s, _, _ in found), default=0.0) for found in texts.found])
+    best = np.array([max(sums, default=0.0) for sums in texts.sums])
     n, label = texts.n.to_numpy(float), texts.label.to_numpy(float)
     if (label == 0).any():
         middle, rare = np.quantile(best[label == 0], [0.5, 0.98])
         model.decay = float(np.clip((GUMBEL[1] - GUMBEL[0]) / max(rare - middle, 1e-9), 0.3, 2.0))
         model.log_k = float(model.decay * middle - GUMBEL[0] - np.log(n[label == 0] + 1.0).mean())
-    x = np.array([_surprise(model, a, found) for a, found in zip(texts.n, texts.found)])
+    x = np.array([_surprise(model, a, sums) for a, sums in zip(texts.n, texts.sums)])
     model.steps, model.values = isotonic(x, label)
     return model
 
@@ -200,20 +209,19 @@ def train(sample: DataFrame) -> Model:
     n = lambda label, halves: sum(sizes.get((h, label), 0) for h in halves)
     tallies = [f"{k}{h}" for h in (0, 1) for k in ("clean", "toxic")]
     counted = sample.mapInArrow(_count, "node long, before long, " + ", ".join(f"{c} long" for c in tallies))
-    nodes = counted.groupBy("node").agg(F.min("before").alias("before"), *(F.sum(c).alias(c) for c in tallies))
-    nodes = nodes.toArrow().to_pandas()
-    crossed = [_learn(nodes, n(0, (1 - h,)), n(1, (1 - h,)), (1 - h,)) for h in (0, 1)]
+    nodes = counted.groupBy("node").agg(F.min("before").alias("before"), *(F.sum(c).cast("int").alias(c) for c in tallies))
+    nodes = nodes.toArrow().to_pandas(split_blocks=True, self_destruct=True)
+    crossed = sample.sparkSession.sparkContext.broadcast([_learn(nodes, n(0, (1 - h,)), n(1, (1 - h,)), (1 - h,)) for h in (0, 1)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for b in words.slices(batches):
             side = (words.mix(np.asarray(b.column(0)).astype(np.uint64)) & np.uint64(1)).astype(int)
-            both = [list(_evidence(m, b)) for m in crossed]
+            both = [list(_evidence(m, b)) for m in crossed.value]
             found = [both[s][i] for i, s in enumerate(side)]
             sums = [[s for s, _, _ in f] for _, f in found]
             yield pa.RecordBatch.from_arrays([b.column(2), pa.array([f[0] for f in found], pa.int64()), pa.array(sums, pa.list_(pa.float64()))], ["label", "n", "sums"])
 
     texts = sample.mapInArrow(score, "label long, n long, sums array<double>").toPandas()
-    texts["found"] = [[(s, 0, 0) for s in sums] for sums in texts.sums]
     model = _learn(nodes, n(0, (0, 1)), n(1, (0, 1)), (0, 1))
     return _calibrate(model, texts) if len(texts) else model
 
@@ -225,12 +233,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     by its first word, its end and its sum, words being runs of letters and
     digits. A null or empty text has no passages and the lowest score.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("sum", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in words.slices(batches):
             found = list(_evidence(model, batch))
-            score = np.interp([_surprise(model, n, f) for n, f in found], model.steps, model.values)
+            score = np.interp([_surprise(model, n, [s for s, _, _ in f]) for n, f in found], model.steps, model.values)
             rows = [[dict(first=a, end=b, sum=s) for s, a, b in f] for _, f in found]
             arrays = [batch.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(rows, spans)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "score", "predicted", "passages"])
@@ -241,11 +251,13 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is not predicted to be toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in words.slices(batches):
             texts = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text")], ["doc_id", "text"])
-            score = np.interp([_surprise(model, n, f) for n, f in _evidence(model, texts)], model.steps, model.values)
+            score = np.interp([_surprise(model, n, [s for s, _, _ in f]) for n, f in _evidence(model, texts)], model.steps, model.values)
             yield batch.filter(pa.array(score < 0.5))
 
     return docs.mapInArrow(run, docs.schema)
