@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tidepool.catalog import Lakehouse, LakehouseError, sql_string
 
 
+#: Up to so many keys are sent to all tasks, which then leave every other row where it is.
+KEYS_SENT = 5_000_000
+
+
 def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> F.Column:
     """Equality of all columns, null with null."""
     return F.struct(*(left[c] for c in columns)) == F.struct(*(right[c] for c in columns))
@@ -31,14 +35,21 @@ def erase_keys(lh: Lakehouse, name: str, keys: DataFrame) -> None:
     if lh.table_type(name) != "MANAGED" or not partitions:
         raise LakehouseError(f"{lh.qualify(name)} is not a stored table with partitions")
     _finish(lh, name, partitions)
-    table = lh.read_table(name)
-    held = table.join(keys, keys.columns, "left_semi").select(*partitions).distinct()
-    lh.write_table(held, f"{name}_partitions_erased", mode="overwrite")
-    held = lh.read_table(f"{name}_partitions_erased")
-    if not held.isEmpty():
-        rows = table.join(held, _same(table, held, partitions), "left_semi").join(keys, keys.columns, "left_anti")
-        rows = rows.select(*table.columns).hint("rebalance", *partitions)
-        lh.write_table(rows, f"{name}_rows_left", partition_by=partitions)
+    table, keys = lh.read_table(name), keys.persist()
+    try:
+        few = keys.count() <= KEYS_SENT
+        sent = F.broadcast(keys) if few else keys
+        held = table.join(sent, keys.columns, "left_semi").select(*partitions).distinct()
+        lh.write_table(held, f"{name}_partitions_erased", mode="overwrite")
+        held = lh.read_table(f"{name}_partitions_erased")
+        if not held.isEmpty():
+            rows = table.join(F.broadcast(held), _same(table, held, partitions), "left_semi")
+            rows = rows.join(sent, keys.columns, "left_anti").select(*table.columns)
+            # Joins that shuffle scatter the rows of a partition.
+            rows = rows if few else rows.hint("rebalance", *partitions)
+            lh.write_table(rows, f"{name}_rows_left", partition_by=partitions)
+    finally:
+        keys.unpersist()
     _finish(lh, name, partitions)
 
 
