@@ -21,6 +21,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_history_shuffles_whole_records_once(spark):
+    history = changes.history_intervals(change_rows(spark), tasks=3)
+    whole = [line for line in plan_of(history).splitlines() if "Exchange hashpartitioning(entity_key" in line]
+    assert len(whole) == 3 and not any(re.search(r"\(entity_key#\d+L?, op#", line) for line in whole)
+    assert history.count() == change_rows(spark).drop("file_id").distinct().count()
+
+
 @pytest.mark.parametrize("sent", [erasure.KEYS_SENT, 0])
 def test_erasing_few_keys_shuffles_no_rows(spark, lh, monkeypatch, sent):
     monkeypatch.setattr(erasure, "KEYS_SENT", sent)
