@@ -28,6 +28,19 @@ def test_history_shuffles_whole_records_once(spark):
     assert history.count() == change_rows(spark).drop("file_id").distinct().count()
 
 
+def test_merge_reads_its_changes_once(spark, lh):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = change_rows(spark).select(*RECORD_SCHEMA.fieldNames()).drop("tags")
+    StateTable(lh, f"state_{run_tag()}", n_buckets=2).merge(rows.mapInPandas(counted, rows.schema))
+    assert read.value == 400
+
+
 @pytest.mark.parametrize("sent", [erasure.KEYS_SENT, 0])
 def test_erasing_few_keys_shuffles_no_rows(spark, lh, monkeypatch, sent):
     monkeypatch.setattr(erasure, "KEYS_SENT", sent)
