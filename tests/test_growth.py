@@ -28,6 +28,17 @@ def test_history_shuffles_whole_records_once(spark):
     assert history.count() == change_rows(spark).drop("file_id").distinct().count()
 
 
+@pytest.mark.parametrize("job", [
+    lambda rows, tasks: changes.dedupe_records(rows, tasks),
+])
+def test_records_are_dealt_to_tasks_before_they_are_grouped(spark, job):
+    rows = change_rows(spark)
+    dealt, plain = job(rows, 3), job(rows, None)
+    below = plan_of(dealt).split("REPARTITION_BY_NUM")
+    assert len(below) == 2 and not re.search(r"Aggregate\(key.*entity_key", below[1])
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_merge_reads_its_changes_once(spark, lh):
     read = spark.sparkContext.accumulator(0)
 
