@@ -30,6 +30,8 @@ def test_history_shuffles_whole_records_once(spark):
 
 @pytest.mark.parametrize("job", [
     lambda rows, tasks: changes.dedupe_records(rows, tasks),
+    lambda rows, tasks: listings.file_load_audit(rows, rows.sparkSession.createDataFrame(
+        [], "file_id long, shortcut_id long, rel_path string, size_bytes long"), tasks),
 ])
 def test_records_are_dealt_to_tasks_before_they_are_grouped(spark, job):
     rows = change_rows(spark)

@@ -20,6 +20,7 @@ from tidepool.functions.records import (
     unescape_path_value,
     wall_clock_micros,
 )
+from tidepool.operators.changes import dealt
 
 # A directory path whose every segment has the form key=value.
 PARTITION_DIR = r"^[^/=]+=[^/]*(/[^/=]+=[^/]*)*$"
@@ -112,8 +113,13 @@ def late_arrivals(records: DataFrame, listing: DataFrame, lateness_hours: int =
     )
 
 
-def file_load_audit(records: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per data file: rows, distinct rows, distinct keys and the range of change times."""
+def file_load_audit(records: DataFrame, listing: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per data file: rows, distinct rows, distinct keys and the range of change times.
+
+    With ``tasks``, records are dealt to so many tasks first, which bounds their memory.
+    """
+    if tasks:
+        records = dealt(records, ["file_id", *RECORD_COLUMNS], tasks)
     per_row = records.groupBy("file_id", *RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = per_row.groupBy("file_id").agg(
         F.sum("_copies").alias("n_rows"),
